@@ -204,12 +204,23 @@ def _shred_batch(pages: pa.Array) -> pa.Array:
 # the UDF by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Marked non-deterministic so that a filter or explode on its output cannot be
-# pushed beneath it and make Spark parse every page a second time. Cheap
-# filters therefore belong before the call.
-_shred_udf = F.arrow_udf(_shred_batch, DOC_TYPE).asNondeterministic()
+# Deterministic, so Spark can reuse one parse (the exchange right after it)
+# in every branch of a plan. Callers never filter on the document directly:
+# such a filter would be pushed beneath the projection and parse each page a
+# second time. Flags derived from it are filtered after the next exchange.
+_shred_udf = F.arrow_udf(_shred_batch, DOC_TYPE)
 
 
 def shred(html: Column | str) -> Column:
     """Column of ``DOC_TYPE`` parsed from an HTML string column."""
     return _shred_udf(F.col(html) if isinstance(html, str) else html)
+
+
+# Streams cannot reuse an exchange, so there the parse is marked
+# non-deterministic instead: filters on its output then stay above it.
+_shred_once_udf = F.arrow_udf(_shred_batch, DOC_TYPE).asNondeterministic()
+
+
+def shred_once(html: Column | str) -> Column:
+    """As ``shred``, but never evaluated twice for a row by filter pushdown."""
+    return _shred_once_udf(F.col(html) if isinstance(html, str) else html)

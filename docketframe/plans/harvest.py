@@ -58,20 +58,9 @@ def detail_fields_of(captures: DataFrame, max_attempt: int | None = None) -> Dat
     if max_attempt is not None:
         cond = cond & (F.col("attempt") <= max_attempt)
     pages = captures.where(cond).select("capture_id", "docket_id", "url", "attempt", "fetched_at", "html")
-    cols = site.detail_columns(PAGE)
-    return (
-        with_doc(pages)
-        .where(site.has_main(PAGE))
-        .select(
-            "capture_id",
-            "docket_id",
-            "url",
-            "attempt",
-            "fetched_at",
-            *[c.alias(n) for n, c in cols.items()],
-        )
-        .dropDuplicates(["capture_id"])
-    )
+    parsed = with_doc(pages).drop("html").withColumn("_usable", site.has_main(PAGE))
+    fields = site.with_detail_fields(parsed).dropDuplicates(["capture_id"])
+    return fields.where("_usable").drop("_usable")
 
 
 def record_columns(title: Column, agency: Column, posted: Column) -> list[Column]:
@@ -174,9 +163,7 @@ class Harvest:
         attempts = self.captures.select("url", "capture_id").groupBy("url").agg(
             F.count_distinct("capture_id").alias("attempts")
         )
-        missing = self.accepted.join(
-            self.first_good.select(F.col("url").alias("detail_url")), "detail_url", "left_anti"
-        )
+        missing = self.accepted.join(self.chosen.select(F.col("url").alias("detail_url")), "detail_url", "left_anti")
         return missing.join(attempts.withColumnRenamed("url", "detail_url"), "detail_url", "left").select(
             "listing_id", "seq", "id", "url", "detail_url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts")
         )

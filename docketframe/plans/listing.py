@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from docketframe.functions.text import parse_count
 from docketframe.operators.ordering import exclusive_prefix_sum
 from docketframe.plans import site
-from docketframe.plans.pages import PAGE, with_doc
+from docketframe.plans.pages import with_doc
 from docketframe.sources.tables import read_captures
 
 CARD_FIELDS = ["title", "url", "id", "agency", "posted_date"]
@@ -44,20 +44,8 @@ def listing_pages_of(captures: DataFrame) -> DataFrame:
     pages = captures.where(F.col("listing_id").isNotNull() & F.col("html").isNotNull()).select(
         "capture_id", "listing_id", "page_no", "fetched_at", "html"
     )
-    return (
-        with_doc(pages)
-        .select(
-            "capture_id",
-            "listing_id",
-            "page_no",
-            "fetched_at",
-            site.cards(PAGE).alias("cards"),
-            site.has_next(PAGE).alias("has_next"),
-            site.banner(PAGE).alias("banner"),
-        )
-        .withColumn("n_cards", F.size("cards"))
-        .dropDuplicates(["capture_id"])
-    )
+    fields = site.with_listing_fields(with_doc(pages).drop("html"))
+    return fields.withColumn("n_cards", F.size("cards")).dropDuplicates(["capture_id"])
 
 
 def choose_pages(pages: DataFrame) -> DataFrame:
@@ -208,18 +196,11 @@ def card_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ListingBuild(read_captures(spark, data_dir)).rejects
 
 
-def second_batch(captures: DataFrame) -> DataFrame:
-    """A later capture batch that repeats each listing's page 1 with a new
-    capture_id (old id plus 2^62) fetched an hour later."""
-    page1 = captures.where(F.col("listing_id").isNotNull() & (F.col("page_no") == 1))
-    return page1.withColumn("capture_id", F.col("capture_id") + F.lit(1 << 62)).withColumn(
-        "fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 HOUR")
-    )
-
-
-def listing_batches_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_from_batches(batches: list[DataFrame]) -> DataFrame:
     """Listings rebuilt from several capture batches read together (UNION ALL):
-    a re-fetched page 1 is repeated input, and page choice keeps the earliest."""
-    captures = read_captures(spark, data_dir)
-    batch1 = captures.where(F.col("listing_id").isNotNull())
-    return ListingBuild(batch1.unionByName(second_batch(captures))).accepted
+    every page capture of every batch is input, and page choice keeps the
+    earliest fetch, so a later re-fetch of a page changes nothing."""
+    union = batches[0]
+    for batch in batches[1:]:
+        union = union.unionByName(batch)
+    return ListingBuild(union).accepted

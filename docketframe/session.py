@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables, stream checkpoints or sink output put them
 under the folder the cluster names in ``spark.checkpoint.dir`` (a shared,
-fault-tolerant file system on a cluster). Nothing here falls back to a
-machine-local folder: a caller that runs locally sets the option itself.
+fault-tolerant file system on a cluster), or, when that is unset, under the
+SQL warehouse folder. Nothing here picks a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -33,11 +33,16 @@ def build_session(master: str | None = None, app_name: str = "docketframe", conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for job output and state: ``spark.checkpoint.dir``,
+    else a folder under the SQL warehouse (the cluster's shared table store)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder for job output and state")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_docketframe_work"
+    root = root.rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
