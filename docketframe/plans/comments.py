@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from docketframe.functions.text import normalise_name, parse_display_date, strip_text
 from docketframe.plans.harvest import SITE_BASE, harvest
 from docketframe.schemas import RECORD_FIELDS
+from docketframe.session import materialize
 from docketframe.sources.tables import read_table
 
 TABLE_COLUMNS = ["listing_id", "seq", *RECORD_FIELDS, "fetched_at"]
 
 
 def comment_table(spark: SparkSession, data_dir: str, base: str = SITE_BASE) -> DataFrame:
-    """Internal comment table: record, listing position, chosen capture and docket."""
-    return harvest(spark, data_dir, base).comment_set
+    """The comment table: record, listing position, chosen capture and docket.
+
+    Every report below reads it in several branches, so it is written once to
+    the shared checkpoint folder and read back from there."""
+    return materialize(harvest(spark, data_dir, base).comment_set)
 
 
 def merge_comment_batch(target: DataFrame, batch: DataFrame) -> DataFrame:

@@ -206,12 +206,12 @@ def bm25_top_sections(comments: DataFrame, current: DataFrame, k: int = 3) -> Da
     docs = current.select(
         "docket_id", "section", tokens(F.concat_ws(" ", "heading", "body")).alias("t")
     ).withColumn("len", F.size("t"))
-    stats = docs.groupBy("docket_id").agg(F.count(F.lit(1)).alias("N"), F.avg("len").alias("avglen"))
+    stats = docs.groupBy("docket_id").agg(F.count(F.lit(1)).alias("n_sections"), F.avg("len").alias("avglen"))
     postings = docs.select("docket_id", "section", "len", F.explode("t").alias("term")).groupBy(
         "docket_id", "section", "len", "term"
     ).agg(F.count(F.lit(1)).alias("f"))
-    df_ = postings.groupBy("docket_id", "term").agg(F.count(F.lit(1)).alias("n"))
-    idf = F.log(1 + (F.col("N") - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    df_ = postings.groupBy("docket_id", "term").agg(F.count(F.lit(1)).alias("n_with_term"))
+    idf = F.log(1 + (F.col("n_sections") - F.col("n_with_term") + 0.5) / (F.col("n_with_term") + 0.5))
     norm = F.col("f") * (BM25_K1 + 1) / (
         F.col("f") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("len") / F.col("avglen"))
     )
