@@ -3,7 +3,8 @@
 A detail URL is fetched up to three times; the first usable capture wins. A
 capture is usable when its page has an element with id ``mainContent`` (an
 empty one counts; '' and loading shells do not). Captures are parsed once and
-narrowed to their record before any shuffle; the retry choice is a partial
+narrowed to their record before any shuffle, and the chosen records are
+written once to the checkpoint folder for the joins and reports that follow; the retry choice is a partial
 ``min_by`` aggregate per URL, so a URL fetched very many times collapses
 map-side; the listing-to-detail lookup is an equi-join on the absolute URL.
 """
@@ -21,6 +22,7 @@ from docketframe.plans import site
 from docketframe.plans.listing import ListingBuild
 from docketframe.plans.pages import PAGE, with_doc
 from docketframe.schemas import RECORD_FIELDS
+from docketframe.session import materialize
 from docketframe.sources.tables import read_captures
 
 SITE_BASE = "https://www.regs.example.org"
@@ -110,7 +112,7 @@ class Harvest:
 
     @cached_property
     def usability(self) -> DataFrame:
-        return usability_of(self.captures)
+        return materialize(usability_of(self.captures))
 
     @cached_property
     def first_good(self) -> DataFrame:
@@ -123,7 +125,7 @@ class Harvest:
         """Each URL's chosen capture with its extracted fields."""
         fields = detail_fields_of(self.captures, MAX_ATTEMPTS)
         payload = [c for c in fields.columns if c != "url"]
-        return choose_attempt(fields, payload)
+        return materialize(choose_attempt(fields, payload))
 
     @cached_property
     def accepted(self) -> DataFrame:

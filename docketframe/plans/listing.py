@@ -8,7 +8,8 @@ same rules run over captured pages of any number of listings at once:
    flag and its results banner;
 2. one capture per (listing_id, page_no) is chosen: earliest fetched_at, then
    smallest capture_id (a partial aggregate, so hot re-fetched pages collapse
-   map-side);
+   map-side); the chosen pages are written once to the checkpoint folder, so
+   the later stages never parse a page again;
 3. the reachable run of pages is found with anti-joins and aggregates instead
    of a per-listing window, so a huge listing is not one task;
 4. cards get a running position ``seq`` from a blocked prefix sum of card
@@ -28,6 +29,7 @@ from docketframe.functions.text import parse_count
 from docketframe.operators.ordering import exclusive_prefix_sum
 from docketframe.plans import site
 from docketframe.plans.pages import with_doc
+from docketframe.session import materialize
 from docketframe.sources.tables import read_captures
 
 CARD_FIELDS = ["title", "url", "id", "agency", "posted_date"]
@@ -118,7 +120,10 @@ class ListingBuild:
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return choose_pages(self.pages)
+        """The chosen page of every (listing_id, page_no), narrowed to cards and
+        flags; written once to the checkpoint folder because totals, reach and
+        sequencing all read it."""
+        return materialize(choose_pages(self.pages))
 
     @cached_property
     def totals(self) -> DataFrame:

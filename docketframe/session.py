@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     # Pages can be large; keep Arrow batches to the shredder small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once the DataFrames that wrote them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
