@@ -260,4 +260,5 @@ def latest_attachment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     best = files.groupBy("file_url").agg(
         F.max_by(F.struct(*files.columns), F.struct("fetched_at", "file_id")).alias("r"), F.count(F.lit(1)).alias("fetches")
     )
-    return best.select("r.*", "fetches")
+    rest = [c for c in files.columns if c != "file_url"]
+    return best.select("file_url", *[F.col(f"r.{c}").alias(c) for c in rest], F.col("fetches").cast("long"))
