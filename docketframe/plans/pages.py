@@ -20,9 +20,22 @@ from docketframe.sources.tables import read_captures
 PAGE = Page("doc")
 
 
+def spread_pages(df: DataFrame, key: str = "capture_id") -> DataFrame:
+    """Spread pages over every core before parsing when the input comes in
+    fewer splits than the session's parallelism (a small table written as one
+    Parquet row group is read by a single task). Pages are hashed on ``key``,
+    so redelivered copies of a capture meet in one task. Inputs that already
+    arrive in enough splits, as large tables do, are left as they are and no
+    HTML is shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if key in df.columns and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def with_doc(df: DataFrame, html: str = "html") -> DataFrame:
     """Add the shredded ``doc`` column (parses each page exactly once)."""
-    return df.withColumn("doc", shred(html))
+    return spread_pages(df).withColumn("doc", shred(html))
 
 
 def capture_kind() -> F.Column:

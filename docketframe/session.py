@@ -47,13 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return a DataFrame
-    that reads it back, cutting the lineage: jobs that use one expensive
-    intermediate table in many branches compute it once, and a lost executor
-    re-reads it instead of recomputing the whole plan."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the shared
+    checkpoint folder and return a DataFrame that reads it back, cutting the
+    lineage: jobs that use one expensive intermediate table in many branches
+    compute it once (a single job, unlike an RDD checkpoint, which computes its
+    input a second time to write it), the read is columnar and splittable, and a
+    lost executor re-reads the table instead of recomputing the whole plan."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
