@@ -17,6 +17,9 @@ QUERIES = {
     "current_sections": sections.current_sections,
     "duplicate_captures": crawl.duplicate_captures,
     "latest_attachment_files": latest_attachment_files,
+    "passage_chunks": sections.passage_chunks,
+    "section_revision_changes": sections.section_revision_changes,
+    "section_tree": sections.section_tree,
     "reviewer_agreement": tags.reviewer_agreement,
     "tag_consensus": tags.tag_consensus,
 }
@@ -40,10 +43,12 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
     return sorted((tuple(_value(x) for x in r) for r in df.itertuples(index=False)), key=repr)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_its_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
     for table in ("captures", "rule_sections", "attachment_files", "comment_tags"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
