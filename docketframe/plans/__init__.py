@@ -15,3 +15,13 @@ def reference_sql(name: str) -> str:
 
 def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def report_sql(name: str) -> str:
+    """SQL (DuckDB dialect) stating what the report ``name`` computes from the
+    comment table, registered as ``comments``, and the reference tables."""
+    return (_HERE / "report_sql" / f"{name}.sql").read_text()
+
+
+def report_sql_names() -> list[str]:
+    return sorted(p.stem for p in (_HERE / "report_sql").glob("*.sql"))
