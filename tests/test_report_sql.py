@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from docketframe.plans import comments, reference_sql, report_sql, report_sql_names, tags, text
+from docketframe.plans import comments, reference_sql, report_sql, report_sql_names, sections, tags, text
 from docketframe.plans.comments import comment_table
 
 REPORTS = {
@@ -20,9 +20,14 @@ REPORTS = {
     "comment_documents": comments.comment_documents,
     "comments_per_docket": comments.comments_per_docket,
     "daily_posted_counts": comments.daily_posted_counts,
+    "docket_distinctive_terms": text.docket_distinctive_terms,
+    "docket_key_phrases": text.docket_key_phrases,
+    "form_letter_groups": text.form_letter_groups,
     "keyword_search": text.keyword_search,
     "late_comments": comments.late_comments,
     "repeat_submitters": comments.repeat_submitters,
+    "section_citation_counts": sections.section_citation_counts,
+    "section_citations": sections.section_citations,
     "submitter_geography": comments.submitter_geography,
     "tag_counts_per_docket": tags.tag_counts_per_docket,
     "top_dockets": comments.top_dockets,
@@ -59,7 +64,7 @@ def tables(request, spark, data_root, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("comments") / "table")
     comment_table(spark, folder).write.parquet(out)
     con = duckdb.connect()
-    for name in ("dockets", "agencies", "attachment_files", "comment_tags"):
+    for name in ("dockets", "agencies", "attachment_files", "comment_tags", "rule_sections"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     con.execute(f"CREATE VIEW comments AS SELECT * FROM read_parquet('{out}/*.parquet')")
     con.execute("CREATE VIEW tag_consensus AS " + reference_sql("tag_consensus"))
