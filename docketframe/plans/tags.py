@@ -82,12 +82,24 @@ def is_test_id(c: str = "id") -> F.Column:
     return F.col(c).rlike("[02468]$")
 
 
+# Weak supervision: every comment also carries a label read from its content
+# alone (its normalised text is shared with another comment), whose total
+# weight is this share of the reviewer labels' weight, with a floor so that a
+# handful of reviewer labels cannot decide the model on their own.
+CONTENT_PRIOR_SHARE = 0.5
+CONTENT_PRIOR_FLOOR = 20
+
+
 def form_letter_classifier(spark: SparkSession, data_dir: str, num_features: int = 1 << 16) -> DataFrame:
     """Score every comment for being a form letter, learning from reviewer tags.
 
     Features are hashed tf-idf of body tokens plus how many other comments
-    share the body text (a form letter is sent by many); a logistic regression
-    is fitted on the labelled comments outside the held-out split."""
+    share the body text (a form letter is sent by many). A weighted logistic
+    regression is fitted on the reviewer labels outside the held-out split
+    (classes balanced) together with a low-weight label that every comment
+    gets from its content: shared text means form letter. The content label
+    keeps the model sensible when the training labels are few or all of one
+    class; as reviewer labels accumulate they outweigh it."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
@@ -105,22 +117,33 @@ def form_letter_classifier(spark: SparkSession, data_dir: str, num_features: int
         .join(consensus, "id", "left")
         .select(
             "id",
-            F.log1p(F.coalesce("copies", F.lit(1)) - 1).alias("copy_signal"),
+            F.coalesce("copies", F.lit(1)).alias("copies"),
             F.coalesce(F.transform(F.regexp_extract_all(F.coalesce("content", F.lit("")), F.lit("[A-Za-z0-9]+"), 0), F.lower), F.array()).alias("tokens"),
             F.col("is_form").isNotNull().alias("labelled"),
             F.col("is_form").cast("double").alias("label"),
         )
+        .withColumn("copy_signal", F.log1p(F.col("copies") - 1))
     )
+    reviewed = data.where(F.col("labelled") & ~is_test_id())
+    counts = reviewed.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("pos")
+    ).first()
+    n_real, n_pos = counts["n"], counts["pos"]
+    n_all = data.count()
+    pos_w = n_real / (2.0 * n_pos) if n_pos else 0.0
+    neg_w = n_real / (2.0 * (n_real - n_pos)) if n_real - n_pos else 0.0
+    prior_w = CONTENT_PRIOR_SHARE * max(n_real, CONTENT_PRIOR_FLOOR) / max(n_all, 1)
+    real = reviewed.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(pos_w)).otherwise(F.lit(neg_w)))
+    prior = data.withColumn("label", (F.col("copies") > 1).cast("double")).withColumn("weight", F.lit(prior_w))
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="tfidf"),
             VectorAssembler(inputCols=["tfidf", "copy_signal"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=50),
         ]
     )
-    train = data.where(F.col("labelled") & ~is_test_id())
-    model = pipeline.fit(train)
+    model = pipeline.fit(real.unionByName(prior))
     scored = model.transform(data)
     score = vector_to_array("probability")[1]
     return scored.select(
