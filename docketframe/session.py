@@ -25,11 +25,19 @@ DEFAULT_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "4g"
+
+
 def build_session(master: str | None = None, app_name: str = "docketframe", conf: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
+    settings = {**DEFAULT_CONF, **(conf or {})}
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+        # A local session runs every task in the driver's JVM; its 1 GiB
+        # default heap is too small for the text jobs' plans and buffers.
+        if master.startswith("local"):
+            settings.setdefault("spark.driver.memory", LOCAL_DRIVER_MEMORY)
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
