@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from docketframe.llm.bpe import _read, byte_letters, library_encoder
 
 SENTENCE_PENALTY = 8
-INNER_PENALTY = 32
+INNER_PENALTY = 24
 #: Inside sentences longer than this, cuts are considered every INNER_STEP tokens.
-LONG_SENTENCE = 256
-INNER_STEP = 32
+LONG_SENTENCE = 32
+INNER_STEP = 8
 TOKENS_AT_ONCE = 1 << 20
 SENTENCE_ENDS = ".!?。！？"
 SCHEMA = (
