@@ -90,7 +90,11 @@ def _document_names(texts: DataFrame, block_chars: int) -> DataFrame:
 
 
 def _named(rows: DataFrame, content: list[str]) -> DataFrame:
-    """Replace the ``content`` columns by ``name``, their place among all distinct contents."""
-    distinct = rows.select(content).distinct().orderBy(content)
+    """Replace the ``content`` columns by ``name``, the place of each distinct content.
+
+    Contents are dealt out by hash and sorted within their partition; a global sort
+    would sample blocks of text on the driver and gain nothing.
+    """
+    distinct = rows.select(content).distinct().sortWithinPartitions(content)
     names = materialize(distinct.withColumn("name", F.monotonically_increasing_id()), "order")
     return rows.join(names, content).drop(*content)
