@@ -22,3 +22,16 @@ def spread_join(
     split = F.pmod(F.xxhash64(*spread_by), F.lit(splits)).cast("int")
     copies = small.withColumn("_split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
     return large.withColumn("_split", split).join(copies, [*keys, "_split"], how).drop("_split")
+
+
+#: A narrow table of this many rows takes some tens of megabytes on each executor.
+BROADCAST_ROWS = 500_000
+
+
+def checked_join(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join that keeps ``large`` in place while ``small``, a written table of narrow rows, is small.
+
+    Its rows are counted; up to BROADCAST_ROWS it is sent to every executor, beyond
+    that both sides are shuffled and Spark splits skewed keys.
+    """
+    return large.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, keys, how)
