@@ -13,15 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketframe.llm.bpe import decode_ids, encode_text
+from docketframe.llm.embedding_dedup import link_similar_vectors
 from docketframe.llm.exact_dedup import exact_duplicates
 from docketframe.llm.host_reputation import judge_urls, url_host
+from docketframe.llm.line_dedup import drop_repeated_lines
+from docketframe.llm.ngram_join import link_similar_texts
 from docketframe.llm.packing import pack_documents
+from docketframe.llm.quality import grade_documents, train_quality_model
 from docketframe.llm.secret_ledger import scan_versions
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 BASE_SECRETS = ("assign", "access", "hex")
+#: Toxic, of low quality, good.
+GRADES = 3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +38,29 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their four-word shingles."""
+    return link_similar_texts(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups and link counts of vectors of one label with a cosine of at least 0.93."""
+    return link_similar_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def document_grades(labels: DataFrame) -> DataFrame:
+    """Grades for the classifier: 0 for toxic documents, 1 for low quality, 2 for the rest."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of each document and whether it is accepted."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(documents, document_grades(read_table(spark, data_dir, "labels")), GRADES)
+    return grade_documents(documents, model, GRADES - 1).drop("text")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by explicit rules and else by its host's labelled documents.
 
@@ -72,11 +101,17 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of each document, as counts and as listed spans."""
     findings, _ = scan_versions(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_SECRETS))
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_SECRETS]
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(base) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_SECRETS]
     return findings.select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans")
     )

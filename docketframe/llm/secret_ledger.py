@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketframe.operators.skew import checked_join
 from docketframe.session import materialize
 
 SPANS = "array<struct<start:int,kind:string,end:int>>"
@@ -134,3 +135,16 @@ def mask_spans(text: Column, spans: Column) -> Column:
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     rest = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
+def mask_secrets(documents: DataFrame) -> DataFrame:
+    """``documents`` with every secret in ``text`` replaced by its kind in brackets.
+
+    All rows and columns stay; a text without secrets, null included, is unchanged.
+    """
+    findings, _ = scan_versions(documents.select("text"))
+    found = findings.where(F.size("secrets") > 0).dropDuplicates(["blob"])
+    found = materialize(found.toDF("_blob", "_secrets"), "secrets")
+    joined = checked_join(documents.withColumn("_blob", F.sha2("text", 256)), found, ["_blob"], "left")
+    masked = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col("_secrets")))
+    return joined.withColumn("text", masked).select(documents.columns)
