@@ -147,27 +147,27 @@ def repeat_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def agency_closure(agencies: DataFrame, max_depth: int = 64) -> DataFrame:
+def agency_closure(agencies: DataFrame) -> DataFrame:
     """(agency_code, ancestor_code, distance) for every agency and each of its
     ancestors, itself included at distance 0, following parent_code links.
 
     The link table is narrow and one level is added per pass, so the loop runs
-    as many passes as the hierarchy is deep; a cycle stops at ``max_depth``.
+    as many passes as the hierarchy is deep; a cycle ends where it would repeat
+    an ancestor.
     """
     links = agencies.select("agency_code", "parent_code")
     closure = links.select("agency_code", F.col("agency_code").alias("ancestor_code"), F.lit(0).alias("distance"))
     frontier = links.where(F.col("parent_code").isNotNull()).select(
         "agency_code", F.col("parent_code").alias("ancestor_code"), F.lit(1).alias("distance")
     )
-    for _ in range(max_depth):
-        if frontier.isEmpty():
-            break
-        closure = closure.unionByName(frontier)
-        frontier = (
+    while not frontier.isEmpty():
+        closure = materialize(closure.unionByName(frontier), "closure")
+        further = (
             frontier.join(links.withColumnRenamed("agency_code", "ancestor_code"), "ancestor_code")
             .where(F.col("parent_code").isNotNull())
             .select("agency_code", F.col("parent_code").alias("ancestor_code"), (F.col("distance") + 1).alias("distance"))
         )
+        frontier = materialize(further.join(closure, ["agency_code", "ancestor_code"], "left_anti"), "frontier")
     return closure
 
 

@@ -2,12 +2,10 @@
 
 Two comments belong to one entity when they share a normalised (name, ZIP5)
 or a normalised (organization, street line) key, at any chain length. Links
-are never enumerated as comment pairs: each comment links to its keys, and
-components of that comment-key graph are found by min-label propagation —
-each pass is two grouped minimums (key takes its comments' smallest label,
-comment takes its keys' smallest), so a key shared by a third of all comments
-is just one hot group combined map-side. Labels are checkpointed every pass
-to cut the lineage.
+are never enumerated as comment pairs: every comment links to the smallest id
+among those with its key, and connected components of these links are the
+entities. A key shared by a third of all comments is combined map-side and its
+comments are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketframe.functions.text import normalise_name
+from docketframe.operators.components import connected_components
+from docketframe.operators.skew import spread_join
 from docketframe.plans.comments import comment_table
-from docketframe.session import checkpoint_root
+from docketframe.session import materialize
 
 
 def link_keys(comments: DataFrame) -> DataFrame:
@@ -35,26 +35,19 @@ def link_keys(comments: DataFrame) -> DataFrame:
     return keys.where(F.col("key").isNotNull()).distinct()
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_passes: int = 100) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label): the smallest id in each node's component of the
     node-key graph given by ``edges`` (id, key)."""
-    labels = nodes.select("id", F.col("id").alias("label"))
-    for _ in range(max_passes):
-        per_key = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(per_key, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
-        ).checkpoint()
-        labels = updated.select("id", "label")
-        if updated.where("moved").isEmpty():
-            break
-    return labels
+    first = edges.groupBy("key").agg(F.min("id").alias("first"))
+    links = spread_join(edges, materialize(first, "keys"), ["key"], ["id"])
+    found = connected_components(links.select(F.col("id").alias("src"), F.col("first").alias("dst")))
+    labels = nodes.distinct().join(found.withColumnRenamed("node", "id"), "id", "left")
+    return labels.select("id", F.coalesce("component", "id").alias("label"))
 
 
 def submitter_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per comment with a submitter name or organization: its entity (smallest
     id in its component) and the entity's size."""
-    checkpoint_root(spark)
     c = comment_table(spark, data_dir).select("id", "submitter")
     nodes = c.where(F.col("submitter.name").isNotNull() | F.col("submitter.organization").isNotNull()).select("id")
     edges = link_keys(c).join(nodes, "id", "left_semi")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docketframe.functions.text import _WS_CLASS, tokens
 from docketframe.plans.comments import comment_table
+from docketframe.session import materialize
 from docketframe.sources.tables import read_table
 
 # A citation: '§' and optional spaces, 'CFR ' or 'Section ', then the section
@@ -58,7 +59,7 @@ def current_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_sections_of(read_table(spark, data_dir, "rule_sections"))
 
 
-def section_tree(spark: SparkSession, data_dir: str, max_depth: int = 64) -> DataFrame:
+def section_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current section's root, depth, ancestor path and descendant count.
 
     Paths grow one ancestor per pass (a join on the narrow node table), so
@@ -73,11 +74,11 @@ def section_tree(spark: SparkSession, data_dir: str, max_depth: int = 64) -> Dat
     walk = cur.join(resolved.select("docket_id", "section", F.col("parent").alias("cursor")), ["docket_id", "section"], "left").select(
         "docket_id", "section", F.array("section").alias("path"), "cursor"
     )
-    for _ in range(max_depth):
+    while True:
         open_ = walk.where(F.col("cursor").isNotNull() & ~F.array_contains("path", F.col("cursor")))
         if open_.isEmpty():
             break
-        walk = (
+        walk = materialize(
             walk.join(parent_of, ["docket_id", "cursor"], "left")
             .select(
                 "docket_id",

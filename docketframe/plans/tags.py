@@ -83,11 +83,9 @@ def is_test_id(c: str = "id") -> F.Column:
 
 
 # Weak supervision: every comment also carries a label read from its content
-# alone (its normalised text is shared with another comment), whose total
-# weight is this share of the reviewer labels' weight, with a floor so that a
-# handful of reviewer labels cannot decide the model on their own.
-CONTENT_PRIOR_SHARE = 0.5
-CONTENT_PRIOR_FLOOR = 20
+# alone (its normalised text is shared with another comment). It weighs this
+# much against a reviewer's label, however many of either there are.
+CONTENT_LABEL_WEIGHT = 0.05
 
 
 def form_letter_classifier(spark: SparkSession, data_dir: str, num_features: int = 1 << 16) -> DataFrame:
@@ -99,7 +97,7 @@ def form_letter_classifier(spark: SparkSession, data_dir: str, num_features: int
     (classes balanced) together with a low-weight label that every comment
     gets from its content: shared text means form letter. The content label
     keeps the model sensible when the training labels are few or all of one
-    class; as reviewer labels accumulate they outweigh it."""
+    class."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
@@ -129,12 +127,10 @@ def form_letter_classifier(spark: SparkSession, data_dir: str, num_features: int
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("pos")
     ).first()
     n_real, n_pos = counts["n"], counts["pos"]
-    n_all = data.count()
     pos_w = n_real / (2.0 * n_pos) if n_pos else 0.0
     neg_w = n_real / (2.0 * (n_real - n_pos)) if n_real - n_pos else 0.0
-    prior_w = CONTENT_PRIOR_SHARE * max(n_real, CONTENT_PRIOR_FLOOR) / max(n_all, 1)
     real = reviewed.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(pos_w)).otherwise(F.lit(neg_w)))
-    prior = data.withColumn("label", (F.col("copies") > 1).cast("double")).withColumn("weight", F.lit(prior_w))
+    prior = data.withColumn("label", (F.col("copies") > 1).cast("double")).withColumn("weight", F.lit(CONTENT_LABEL_WEIGHT))
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),

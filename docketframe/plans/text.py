@@ -99,9 +99,11 @@ def docket_distinctive_terms(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def distinct_submitters_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per docket, a HyperLogLog++ estimate of distinct (name, zip) submitters."""
-    c = comment_table(spark, data_dir).where(F.col("submitter.name").isNotNull())
+    c = comment_table(spark, data_dir)
     key = F.xxhash64(strip_text(F.lower("submitter.name")), F.col("submitter.address.zip"))
-    return c.groupBy("docket_id").agg(F.approx_count_distinct(key, rsd).alias("submitters"))
+    # The condition sits in the aggregate: a docket with anonymous comments only counts 0.
+    named = F.when(F.col("submitter.name").isNotNull(), key)
+    return c.groupBy("docket_id").agg(F.approx_count_distinct(named, rsd).alias("submitters"))
 
 
 def body_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -43,3 +43,23 @@ def test_spread_join_equals_plain_join(spark):
         plain = large.join(small, "k", how)
         spread = spread_join(large, small, ["k"], ["id"], how)
         assert sorted(spread.select(plain.columns).collect()) == sorted(plain.collect())
+
+
+def test_entities_follow_chains_of_any_length(spark):
+    from docketframe.plans.entities import components
+
+    ids = [f"c{i:04}" for i in range(130)]
+    edges = [(ids[i], f"k{j}") for i in range(130) for j in (i, i + 1)] + [("lone", "own")]
+    nodes = spark.createDataFrame([(i,) for i in [*ids, "lone", "keyless"]], "id string")
+    found = {r.id: r.label for r in components(nodes, spark.createDataFrame(edges, "id string, key string")).collect()}
+    assert found == dict.fromkeys(ids, ids[0]) | {"lone": "lone", "keyless": "keyless"}
+
+
+def test_agencies_of_any_depth_and_cycles(spark):
+    from docketframe.plans.comments import agency_closure
+
+    chain = [(f"a{i}", f"a{i - 1}" if i else None) for i in range(70)] + [("x", "y"), ("y", "x")]
+    found = agency_closure(spark.createDataFrame(chain, "agency_code string, parent_code string")).collect()
+    deepest = {r.ancestor_code: r.distance for r in found if r.agency_code == "a69"}
+    assert deepest == {f"a{i}": 69 - i for i in range(70)}
+    assert sorted((r.ancestor_code, r.distance) for r in found if r.agency_code == "x") == [("x", 0), ("y", 1)]
