@@ -28,7 +28,7 @@ from docketframe.operators.skew import checked_join
 from docketframe.session import materialize
 
 #: Most documents that one task compares with each other.
-COMPARED_AT_ONCE = 1024
+COMPARED_AT_ONCE = 4096
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(29)
 MAX_SIZE = 1 << 40
