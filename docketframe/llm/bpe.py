@@ -50,7 +50,8 @@ def encode_text(spark: SparkSession, text: Column, tokenizer_path: str) -> Colum
         encoder = transducer_encoder(source.value)
         return texts.fillna("").map(encoder.encode)
 
-    return encode(text)
+    # Spark repeats a deterministic function for each expression that uses its result.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
