@@ -6,10 +6,10 @@ documents has changes one block, so the number of differing blocks is a lower bo
 of the symmetric difference. A similarity and a size band limit that difference to d;
 with more than d blocks, two similar documents must agree in some block (pigeonhole).
 
-Documents that share a block sketch form candidate clusters, and within a cluster all
-documents are compared by their whole shingle sets, in blocks of bounded size, so the
-result is exact. Equal sets are collapsed first, and each comparison returns a spanning
-set of links, never all pairs.
+Documents that share a block sketch form candidate clusters, whose documents are
+compared by their whole shingle sets in parts of bounded volume, so the result is exact.
+Equal sets are collapsed first, each comparison returns a spanning set of links, never
+all pairs, and documents already known to belong together are not compared again.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketframe.llm.bpe import Cache
@@ -27,8 +27,9 @@ from docketframe.operators.components import connected_components
 from docketframe.operators.skew import checked_join
 from docketframe.session import materialize
 
-#: Most documents that one task compares with each other.
-COMPARED_AT_ONCE = 4096
+#: Volume of a part, of which a task compares two: shingles, and a fixed cost for each document.
+PART_VOLUME = 1 << 20
+DOCUMENT_COST = 256
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(29)
 MAX_SIZE = 1 << 40
@@ -115,7 +116,7 @@ def link_similar_texts(documents: DataFrame, words: int = 5, percent: int = 80)
     leader = F.min("doc_id").over(Window.partitionBy("key"))
     met = keys.withColumn("leader", leader).where("doc_id != leader")
     clusters = connected_components(met.select(F.col("doc_id").alias("src"), F.col("leader").alias("dst")))
-    links = _verified_links(documents, clusters, words, percent)
+    links = _verified_links(documents, sets, clusters, words, percent)
     copies = sets.join(equal, "digest").select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))
     components = connected_components(links.union(copies.where("src != dst")))
     joined = sets.join(equal, "digest", "left").withColumn("node", F.coalesce("doc_id", "first"))
@@ -142,64 +143,105 @@ def _sketched(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
-def _verified_links(documents: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified_links(documents: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within candidate clusters by whole shingle sets.
 
-    A cluster of more than COMPARED_AT_ONCE documents is dealt to parts of half that
-    size, and each pair of parts is compared in a task of its own.
+    A cluster is dealt to parts of bounded volume. The first pass compares each part
+    with itself and with one common part, which joins near copies however many there
+    are. The second compares what is left outside a cluster's largest group with all
+    parts, so its work grows with the documents that are not near copies of that group.
     """
-    half = COMPARED_AT_ONCE // 2
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / half).alias("parts"))
-    placed = clusters.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    placed = materialize(placed.withColumnRenamed("node", "doc_id"), "placed")
+    clusters = materialize(clusters.withColumnRenamed("node", "doc_id"), "clusters")
+    volume = F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_COST) / PART_VOLUME)
+    volumes = checked_join(sets, clusters, ["doc_id"]).groupBy("component").agg(volume.alias("parts"))
+    divided = materialize(volumes.where("parts > 1"), "divided")
+    parts = F.coalesce("parts", F.lit(1))
+    placed = checked_join(clusters, divided, ["component"], "left").withColumn("parts", parts)
+    placed = materialize(placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")), "placed")
+    last = F.col("parts") - 1
+    met = F.when(F.col("part") == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array("part"))
+    places = F.transform(met, lambda part: _place(F.lit(0), part, asked=True))
+    first = placed.select("doc_id", "component", F.col("doc_id").alias("label"), places.alias("places"))
+    links = _compared(documents, first, words, percent)
+    if divided.where("parts > 2").isEmpty():
+        return links
+    links = materialize(links, "links")
+    return links.union(_compared(documents, _outside_largest_group(placed, links), words, percent))
+
+
+def _place(asker: Column, part: Column, asked: bool) -> Column:
+    """A task of a cluster, and whether the document is compared there or only compared with."""
+    return F.struct(asker.cast("long").alias("asker"), part.cast("long").alias("part"), F.lit(asked).alias("asked"))
+
+
+def _outside_largest_group(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """Where documents meet in the second pass: those outside the largest group ask all parts."""
+    groups = connected_components(links).toDF("doc_id", "label")
+    labelled = placed.where("parts > 2").join(groups, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    labelled = materialize(labelled, "labelled")
+    counts = labelled.groupBy("component", "label").count()
+    largest = counts.groupBy("component").agg(
+        F.max(F.struct("count", "label"))["label"].alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outside"),
+        F.sum("count").alias("all"),
+    )
+    largest = materialize(largest.where("outside > 0"), "largest")
+    met = checked_join(labelled, largest, ["component"])
+    askers = F.ceil(F.col("parts") * F.col("outside") / F.col("all"))
+    told = F.transform(F.sequence(F.lit(0), askers - 1), lambda asker: _place(asker, F.col("part"), asked=False))
+    asker = F.pmod(F.xxhash64("doc_id", F.lit("asker")), askers)
+    asks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: _place(asker, part, asked=True))
+    places = F.when(F.col("label") == F.col("largest"), told).otherwise(F.concat(told, asks))
+    return met.select("doc_id", "component", "label", places.alias("places"))
+
+
+def _compared(documents: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that connect the labels of similar documents placed in one task."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
             sets = [shingler.shingles(text.as_py()).tobytes() for text in batch.column("text")]
-            columns = [*(batch.column(c) for c in ("doc_id", "component", "parts", "part")), pa.array(sets, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "component", "parts", "part", "shingles"])
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
     def link(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_numpy()
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in group.column("shingles")]
-        edges = spanning_links(sets, group.column("part").to_numpy(), percent)
+        asked = group.column("asked").to_numpy()
+        edges = spanning_links(sets, group.column("label").to_numpy(), asked, percent)
         return pa.table({"src": ids[edges[:, 0]], "dst": ids[edges[:, 1]]})
 
+    placed = materialize(placed, "places")
     texts = checked_join(documents.select("doc_id", "text"), placed, ["doc_id"])
-    sets = texts.select("doc_id", "text", "component", "parts", "part").mapInArrow(
-        shingle, "doc_id long, component long, parts long, part long, shingles binary"
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    paired = sets.withColumn("other", other).select(
-        "doc_id", "shingles", "part", "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    place = "array<struct<asker: long, part: long, asked: boolean>>"
+    sets = texts.select("doc_id", "component", "label", "places", "text").mapInArrow(
+        shingle, f"doc_id long, component long, label long, places {place}, shingles binary"
     )
-    return paired.groupBy("component", "low", "high").applyInArrow(link, "src long, dst long")
+    met = sets.select("doc_id", "component", "label", "shingles", F.inline("places"))
+    return met.groupBy("component", "asker", "part").applyInArrow(link, "src long, dst long")
 
 
-def spanning_links(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> np.ndarray:
-    """Index pairs of similar sets that connect all that similar pairs connect.
+def spanning_links(sets: list[np.ndarray], labels: np.ndarray, asked: np.ndarray, percent: int) -> np.ndarray:
+    """Index pairs of similar sets that connect all labels which similar pairs connect.
 
-    Where ``parts`` holds two values, only pairs across them are compared; the pairs
-    within each part belong to other calls.
+    Only pairs with an ``asked`` set count.
     """
-    across = parts.min() != parts.max()
     sizes = np.array([len(s) for s in sets])
     owners = np.repeat(np.arange(len(sets)), sizes)
     tokens = np.concatenate(sets)
     order = np.argsort(tokens, kind="stable")
     owners = owners[order]
     distinct, first, count = np.unique(tokens[order], return_index=True, return_counts=True)
-    label, edges = np.arange(len(sets)), []
-    for i, own in enumerate(sets):
-        if across and parts[i] != parts.min():
+    label, edges, all_asked = labels.copy(), [], asked.all()
+    for i in np.flatnonzero(asked):
+        # Once most sets share a label, the others ask for them.
+        if all_asked and 2 * np.count_nonzero(label == label[i]) > len(sets):
             continue
-        run = np.searchsorted(distinct, own)
+        run = np.searchsorted(distinct, sets[i])
         lengths = count[run]
         at = np.repeat(first[run] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         shared = np.bincount(owners[at], minlength=len(sets))
         similar = 100 * shared >= percent * (sizes + sizes[i] - shared)
-        similar &= (parts != parts[i]) if across else (label != label[i])
         found = np.flatnonzero(similar & (label != label[i]))
         joined, one_each = np.unique(label[found], return_index=True)
         edges += [(i, found[k]) for k in one_each]

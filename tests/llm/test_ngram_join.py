@@ -46,15 +46,33 @@ def variants(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("words", "percent", "at_once"), [(4, 85, 1024), (5, 80, 4)])
-def test_components_equal_comparing_all_pairs(spark, monkeypatch, words, percent, at_once):
-    monkeypatch.setattr(ngram_join, "COMPARED_AT_ONCE", at_once)
+@pytest.mark.parametrize(("words", "percent", "volume"), [(4, 85, 1 << 20), (5, 80, 600)])
+def test_components_equal_comparing_all_pairs(spark, monkeypatch, words, percent, volume):
+    monkeypatch.setattr(ngram_join, "PART_VOLUME", volume)
     rows = variants(words)
     table = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, component string, part int")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar_texts(table, words, percent).collect()}
     assert found == expected(rows, words, percent)
 
 
+def test_large_group_of_near_copies_and_its_neighbours(spark, monkeypatch):
+    """Made-up texts: near copies of one text, near copies of a relative of it, and texts between."""
+    monkeypatch.setattr(ngram_join, "PART_VOLUME", 4000)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for changed in [1] * 60 + [6] * 30 + [9] * 30:
+        copy = list(base)
+        for _ in range(changed):
+            copy[rng.randrange(200)] = f"x{rng.randrange(1000)}"
+        texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    found = link_similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, 4, 85)
+    assert len({r.component_id for r in found}) > 1
+
+
 def test_similar_sets_always_share_a_sketch():
     rng, sketches = np.random.default_rng(1), ParitySketches(85)
     for _ in range(3000):
