@@ -6,10 +6,11 @@ output folder, so a stopped job resumes where it left off. Runs use
 ``trigger(availableNow=True)``: process everything present, then stop.
 
 Delivery is at least once and out of order: copies of a capture repeat its
-capture_id, and a capture can arrive days after it was fetched. Duplicate
-state is bounded by a watermark on ``fetched_at``: a capture can only be
-redelivered while its fetch time is within ``LATENESS`` of the newest fetch
-seen, and every capture of that age still counts.
+capture_id, and a capture can arrive days after it was fetched. The clean
+capture table and the retry alerts compare each batch with the capture ids
+written before, so no capture is too late for them. Only the crawl monitor
+bounds its state by a watermark: it leaves out captures fetched more than
+``LATENESS`` before the newest fetch seen.
 
 Where the result of a micro-batch depends on earlier batches, the batch is
 written with ``foreachBatch`` into its own ``batch_id=N`` folder, overwriting:
@@ -43,17 +44,18 @@ def _run(writer, checkpoint_dir: str) -> StreamingQuery:
     return query
 
 
-def _batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All batch folders written so far (empty when none)."""
-    from py4j.protocol import Py4JJavaError
+def _unseen(batch: DataFrame, path: str, batch_id: int, key: str) -> DataFrame:
+    """Rows of ``batch`` whose ``key`` no earlier batch under ``path`` holds.
 
-    from pyspark.errors import AnalysisException
-
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
-    except (AnalysisException, Py4JJavaError):
-        return None
+    Every batch writes its folder, so only the first finds none; any read error
+    fails the batch instead of passing for an empty table. Folders of this and
+    later batches are left out, so a replayed batch gives the same rows.
+    """
+    if batch_id == 0:
+        return batch
+    written = batch.sparkSession.read.schema(batch.select(key).schema).parquet(path)
+    earlier = written.where(F.col("batch_id") < batch_id).select(F.col(key).alias("_seen"))
+    return batch.join(earlier, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -66,12 +68,16 @@ def dedup_captures(
 ) -> StreamingQuery:
     """Append each distinct capture once to ``output_dir`` (Parquet)."""
     stream = read_captures_stream(spark, source_dir, files_per_batch)
-    clean = stream.withWatermark("fetched_at", LATENESS).dropDuplicatesWithinWatermark(["capture_id"])
-    return _run(clean.writeStream.format("parquet").option("path", output_dir).outputMode("append"), checkpoint_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = _unseen(batch, output_dir, batch_id, "capture_id")
+        _write_batch(fresh.dropDuplicates(["capture_id"]), output_dir, batch_id)
+
+    return _run(stream.writeStream.foreachBatch(write), checkpoint_dir)
 
 
 def read_clean_captures(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.CAPTURES).parquet(output_dir)
+    return spark.read.schema(schemas.CAPTURES).parquet(output_dir).select(*schemas.CAPTURES.names)
 
 
 # -- crawl monitor -----------------------------------------------------------------
@@ -113,13 +119,15 @@ def detail_outcomes(
     budget: url, docket, capture id, attempt and whether it was usable."""
     stream = read_captures_stream(spark, source_dir, files_per_batch)
     details = stream.where(F.col("listing_id").isNull() & (F.col("attempt") <= MAX_ATTEMPTS))
-    parsed = details.select(
-        "url", "docket_id", "capture_id", "attempt", "fetched_at", shred_once("html").alias("doc")
-    ).select("url", "docket_id", "capture_id", "attempt", "fetched_at", F.coalesce(site.has_main(PAGE), F.lit(False)).alias("usable"))
-    fresh = parsed.withWatermark("fetched_at", LATENESS).dropDuplicatesWithinWatermark(["capture_id"])
-    return _run(
-        fresh.writeStream.format("parquet").option("path", output_dir).outputMode("append"), checkpoint_dir
-    )
+    parsed = details.select("url", "docket_id", "capture_id", "attempt", "fetched_at", shred_once("html").alias("doc"))
+    usable = F.coalesce(site.has_main(PAGE), F.lit(False)).alias("usable")
+    outcomes = parsed.select("url", "docket_id", "capture_id", "attempt", "fetched_at", usable)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = _unseen(batch, output_dir, batch_id, "capture_id")
+        _write_batch(fresh.dropDuplicates(["capture_id"]), output_dir, batch_id)
+
+    return _run(outcomes.writeStream.foreachBatch(write), checkpoint_dir)
 
 
 def read_exhausted_urls(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -167,17 +175,13 @@ def incremental_harvest(
         F.col("agency").alias("l_agency"),
         F.col("posted_date").alias("l_posted"),
     )
-    done_schema = "url string"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         payload = [c for c in batch.columns if c != "url"]
         best = batch.groupBy("url").agg(F.min_by(F.struct(*payload), F.struct(*ATTEMPT_ORDER)).alias("c")).select(
             "url", "c.*"
         )
-        earlier = _batches(spark, f"{output_dir}/urls", done_schema)
-        if earlier is not None:
-            prior = earlier.where(F.col("batch_id") < batch_id).select("url")
-            best = best.join(prior, "url", "left_anti")
+        best = _unseen(best, f"{output_dir}/urls", batch_id, "url")
         _write_batch(best.select("url"), f"{output_dir}/urls", batch_id)
         joined = rows.join(best, "url").select(
             "listing_id", "seq", *record_columns(F.col("l_title"), F.col("l_agency"), F.col("l_posted"))
