@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables, stream checkpoints or sink output put them
 under the folder the cluster names in ``spark.checkpoint.dir`` (a shared,
-fault-tolerant file system on a cluster), or, when that is unset, under the
-SQL warehouse folder. Nothing here picks a machine-local temporary folder.
+fault-tolerant file system on a cluster). Only a local session may leave it
+unset; it then uses a folder under the SQL warehouse.
 """
 
 from __future__ import annotations
@@ -43,10 +43,12 @@ def build_session(master: str | None = None, app_name: str = "docketframe", conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for job output and state: ``spark.checkpoint.dir``,
-    else a folder under the SQL warehouse (the cluster's shared table store)."""
+    """The shared folder for job output and state: ``spark.checkpoint.dir``, or
+    in a local session without it a folder under the SQL warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_docketframe_work"
     root = root.rstrip("/")
