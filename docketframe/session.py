@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,6 +69,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_measured(df: DataFrame, name: str, measure: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and the value of an aggregate over the rows, taken while they are written.
+
+    Saves loops the extra jobs that would read a table only to learn whether it is empty."""
+    seen = Observation()
+    written = materialize(df.observe(seen, measure.alias("measure")), name)
+    return written, seen.get["measure"]
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder (not yet created) under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
