@@ -4,9 +4,11 @@ Each document gets parity sketches: its shingles are dealt to blocks by hash, an
 block's sketch is the XOR of the 64-bit hashes in it. A shingle that only one of two
 documents has changes one block, so the number of differing blocks is a lower bound
 of the symmetric difference. A similarity and a size band limit that difference to d;
-with more than d blocks, two similar documents must agree in some block (pigeonhole).
+with d + 1 + s blocks, two similar documents must agree in more than s (pigeonhole). So
+each document can leave out the s of its sketches that most documents have, and similar
+documents still share one. Passages that many unlike documents quote drop out this way.
 
-Documents that share a block sketch form candidate clusters, whose documents are
+Documents that share one of the other sketches form candidate clusters, whose documents are
 compared by their whole shingle sets in parts of bounded volume, so the result is exact.
 Equal sets are collapsed first, each comparison returns a spanning set of links, never
 all pairs, and documents already known to belong together are not compared again.
@@ -67,34 +69,36 @@ class ParitySketches:
         while self.starts[-1] < MAX_SIZE:
             self.starts.append(max(self.starts[-1] + 1, self.starts[-1] * 3 // 2))
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
+    def bands(self, shingles: np.ndarray) -> list[dict]:
         size = len(shingles)
         if not size:
-            return shingles
+            return []
         band = int(np.searchsorted(self.starts, size, "right")) - 1
         smallest_partner = -(-size * self.percent // 100)
         bands = [b for b in range(band + 1) if self.starts[b + 1] > smallest_partner]
-        return np.concatenate([self._band_keys(shingles, b) for b in bands])
+        return [self._band(shingles, b) for b in bands]
 
-    def _band_keys(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        """Sketches for pairs whose smaller set lies in ``band``.
+    def _band(self, shingles: np.ndarray, band: int) -> dict:
+        """Sketches for pairs whose smaller set lies in ``band``, and how many may be left out.
 
-        Similar sets agree in more than ``spare`` blocks, so blocks without shingles
-        can be left out unless a document has more than ``spare`` of them.
+        Similar sets agree in more than ``spare`` blocks. Blocks without shingles are the
+        first to be left out, unless a document has more than ``spare`` of them.
         """
         largest = self.starts[band + 1] - 1
         difference = largest * (100 - self.percent) // self.percent
-        spare = difference // 8 + 1
+        spare = difference // 2 + 1
         blocks = difference + 1 + spare
         block = (mix(shingles) % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         used, first = np.unique(block[order], return_index=True)
         parity = np.bitwise_xor.reduceat(shingles[order], first)
-        if blocks - len(used) > spare:
+        unneeded = spare - (blocks - len(used))
+        if unneeded < 0:
             full = np.zeros(blocks, np.uint64)
             full[used] = parity
             used, parity = np.arange(blocks), full
-        return mix(parity + mix(np.uint64(band << 40) + used.astype(np.uint64)))
+        keys = mix(parity + mix(np.uint64(band << 40) + used.astype(np.uint64)))
+        return {"unneeded": max(unneeded, 0), "keys": keys.view(np.int64)}
 
 
 def link_similar_texts(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -112,7 +116,8 @@ def link_similar_texts(documents: DataFrame, words: int = 5, percent: int = 80)
     equal = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     equal = materialize(equal, "equal")
     firsts = equal.select(F.col("first").alias("doc_id"))
-    keys = checked_join(sketched, firsts, ["doc_id"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    bands = checked_join(sketched, firsts, ["doc_id"], "left_semi").select("doc_id", F.posexplode("bands").alias("band", "b"))
+    keys = _needed_keys(bands.select("doc_id", "band", "b.unneeded", F.explode("b.keys").alias("key")))
     leader = F.min("doc_id").over(Window.partitionBy("key"))
     met = keys.withColumn("leader", leader).where("doc_id != leader")
     clusters = connected_components(met.select(F.col("doc_id").alias("src"), F.col("leader").alias("dst")))
@@ -124,23 +129,30 @@ def link_similar_texts(documents: DataFrame, words: int = 5, percent: int = 80)
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
 
+def _needed_keys(keys: DataFrame) -> DataFrame:
+    """Sketches that several documents have, without the most frequent ones that each can leave out."""
+    shared = keys.withColumn("owners", F.count("*").over(Window.partitionBy("key"))).where("owners > 1")
+    frequent_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("owners"), "key")
+    return shared.withColumn("place", F.row_number().over(frequent_first)).where("place > unneeded").select("doc_id", "key")
+
+
 def _sketched(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, sketches = Shingler(words), ParitySketches(percent)
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, bands = [], [], []
             for text in batch.column(1):
                 shingles = shingler.shingles(text.as_py())
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                keys.append(sketches.keys(shingles).view(np.int64))
-            offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            flat = np.concatenate([*keys, np.zeros(0, np.int64)])
+                bands.append(sketches.bands(shingles))
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
-            columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "keys"])
+            columns.append(pa.array(bands, band_type))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "bands"])
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, keys array<long>")
+    band_type = pa.list_(pa.struct([("unneeded", pa.int32()), ("keys", pa.list_(pa.int64()))]))
+    bands = "array<struct<unneeded: int, keys: array<long>>>"
+    return texts.mapInArrow(sketch, f"doc_id long, n_shingles long, digest binary, bands {bands}")
 
 
 def _verified_links(documents: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:

@@ -73,7 +73,12 @@ def test_large_group_of_near_copies_and_its_neighbours(spark, monkeypatch):
     assert len({r.component_id for r in found}) > 1
 
 
-def test_similar_sets_always_share_a_sketch():
+def needed(bands):
+    """Sketches that stay when the first in any common order are left out."""
+    return np.concatenate([np.sort(band["keys"])[band["unneeded"] :] for band in bands])
+
+
+def test_similar_sets_always_share_a_sketch_that_neither_leaves_out():
     rng, sketches = np.random.default_rng(1), ParitySketches(85)
     for _ in range(3000):
         size = int(rng.choice([1, 2, 5, 7, 13, 20, 40, 100, 500]))
@@ -81,7 +86,7 @@ def test_similar_sets_always_share_a_sketch():
         removed, added = rng.integers(0, size // 7 + 1), rng.integers(0, size // 6 + 1)
         other = np.concatenate([base[removed:], rng.integers(0, 1 << 63, added, np.uint64)])
         if 100 * (size - removed) >= 85 * (size + added):
-            assert np.intersect1d(sketches.keys(np.unique(base)), sketches.keys(np.unique(other))).size
+            assert np.intersect1d(needed(sketches.bands(np.unique(base))), needed(sketches.bands(np.unique(other)))).size
 
 
 def test_repeated_and_missing_ids(spark):
