@@ -181,8 +181,10 @@ def next_page_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listing, the total its page 1 declares (0 when unreadable)."""
-    return ListingBuild(read_captures(spark, data_dir)).totals
+    """Per listing, the total its page 1 declares (0 when unreadable). Parses no other page."""
+    captures = read_captures(spark, data_dir)
+    first_pages = listing_pages_of(captures.where(F.col("page_no") == 1))
+    return totals_of(ListingBuild(captures).listing_ids, choose_pages(first_pages))
 
 
 def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
