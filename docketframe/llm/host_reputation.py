@@ -5,7 +5,7 @@ are counted per host, registered domain and public suffix. Each level's rate is
 shrunk towards that of the level above through a beta-binomial prior whose strength
 comes from how much the rates differ within the level above. A host is blocked when
 even the lower posterior bound of its bad share exceeds the limit, so a host with
-few labels is judged mostly by its domain and suffix.
+few labels is judged mostly by its domain and suffix, and one without labels by them alone.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketframe.operators.skew import spread_join
+from docketframe.operators.skew import checked_join
 from docketframe.session import materialize
 
 #: Public suffixes of two labels that stand above registered domains.
@@ -44,37 +44,67 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def host_reputation(outcomes: DataFrame, bound_z: float = 1.645) -> tuple[DataFrame, float]:
+def site_of(host: Column) -> tuple[Column, Column]:
+    """Registered domain and public suffix of a host; a numeric address is its own domain and suffix."""
+    name = F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "")
+    labels = F.split(name, r"\.")
+
+    def last(count: int) -> Column:
+        return F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - count + 1, F.lit(1)), count))
+
+    address, two_part = name.rlike(r"^[\d.]+$|^\["), last(2).isin(*TWO_PART_SUFFIXES)
+    domain = F.when(address, name).when(two_part, last(3)).otherwise(last(2))
+    return domain, F.when(address, name).when(two_part, last(2)).otherwise(last(1))
+
+
+def host_reputation(
+    outcomes: DataFrame, bound_z: float = 1.645, others: DataFrame | None = None
+) -> tuple[DataFrame, float]:
     """``(host, bad_share, bad_at_least)`` for hosts with labelled outcomes, and the overall bad share.
 
     ``outcomes`` holds ``host`` and boolean ``bad``; rows with a null are ignored and
     repeated rows count each time. Counts are combined before each shuffle, so one host
-    may hold any share of the rows.
+    may hold any share of the rows. Each ``host`` of ``others`` is judged too: without
+    labels of its own, by the nearest level that has some (domain, suffix, all hosts).
     """
-    labels = F.split("host", r"\.")
-    last_two = F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2))
-    last = F.element_at(labels, -1)
-    two_part = last_two.isin(*TWO_PART_SUFFIXES)
-    last_three = F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 3))
+    domain, suffix = site_of(F.col("host"))
     counted = outcomes.where("host is not null and bad is not null").groupBy("host")
     hosts = counted.agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("k"))
-    hosts = hosts.withColumn("suffix", F.when(two_part, last_two).otherwise(last))
-    hosts = materialize(hosts.withColumn("domain", F.when(two_part, last_three).otherwise(last_two)), "hosts")
+    hosts = materialize(hosts.withColumn("suffix", suffix).withColumn("domain", domain), "hosts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     overall = (total.k + 0.5) / (total.n + 1) if total.n else 0.0
     suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-    suffixes = _shrunk(suffixes.withColumn("prior", F.lit(overall)), F.lit(0), "suffix")
+    suffixes, of_suffix = _shrunk(suffixes.withColumn("prior", F.lit(overall)), F.lit(0), "suffix")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-    domains = _shrunk(domains.join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix"), F.col("suffix"), "domain")
+    domains = domains.join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix")
+    domains, of_domain = _shrunk(domains, F.col("suffix"), "domain")
     in_domain = hosts.join(domains.select("domain", F.col("share").alias("prior")), "domain")
-    judged = _shrunk(in_domain, F.col("domain"), "host")
-    spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
+    judged, of_host = _shrunk(in_domain, F.col("domain"), "host")
+    scores = judged.select("host", "share", _sureness(F.col("weight")).alias("sure"))
+    if others is not None:
+        unseen = checked_join(others.where("host != ''").select("host").distinct(), judged.select("host"), ["host"], "left_anti")
+        unseen = unseen.select("host", domain.alias("domain"), suffix.alias("suffix"))
+        # A host differs from its domain, and a domain from its suffix, so each level passed makes the estimate less sure.
+        host_like, domain_like, suffix_like = (_sureness(F.lit(s)) for s in (of_host, of_domain, of_suffix))
+        by_domain = F.struct("share", (_sureness(F.col("weight")) * host_like).alias("sure"))
+        by_suffix = F.struct("share", (_sureness(F.col("weight")) * domain_like * host_like).alias("sure"))
+        sure = _sureness(F.lit(float(total.n or 0))) * suffix_like * domain_like * host_like
+        unseen = checked_join(unseen, domains.select("domain", by_domain.alias("by_domain")), ["domain"], "left")
+        unseen = checked_join(unseen, suffixes.select("suffix", by_suffix.alias("by_suffix")), ["suffix"], "left")
+        nearest = F.coalesce("by_domain", "by_suffix", F.struct(F.lit(overall).alias("share"), sure.alias("sure")))
+        scores = scores.union(unseen.select("host", nearest["share"], nearest["sure"]))
+    spread = F.sqrt(F.col("share") * (1 - F.col("share")) * (1 - F.col("sure")))
     at_least = F.greatest(F.lit(0.0), F.col("share") - bound_z * spread)
-    return judged.select("host", F.col("share").alias("bad_share"), at_least.alias("bad_at_least")), overall
+    return scores.select("host", F.col("share").alias("bad_share"), at_least.alias("bad_at_least")), overall
+
+
+def _sureness(weight: Column) -> Column:
+    """One minus a beta distribution's variance as a part of the largest that its mean allows."""
+    return weight / (weight + 1)
 
 
-def _shrunk(counts: DataFrame, parent: Column, key: str) -> DataFrame:
-    """Add the posterior mean ``share`` and ``weight`` given ``prior``, the rate of the level above.
+def _shrunk(counts: DataFrame, parent: Column, key: str) -> tuple[DataFrame, float]:
+    """Add the posterior mean ``share`` and ``weight`` given ``prior``, the rate of the level above; and the prior's strength.
 
     The prior's strength follows from the rates' excess variance around ``prior``
     beyond binomial noise (method of moments), pooled over all parents.
@@ -93,7 +123,7 @@ def _shrunk(counts: DataFrame, parent: Column, key: str) -> DataFrame:
         strength = min(max(1 / related - 1, low), high) if related < 1 else low
     weight = F.col("n") + strength
     kept = counts.withColumn("share", (F.col("k") + strength * F.col("prior")) / weight).withColumn("weight", weight)
-    return materialize(kept.drop("prior"), key)
+    return materialize(kept.drop("prior"), key), strength
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], limit: float = 0.5) -> DataFrame:
@@ -101,12 +131,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], lim
 
     ``pages`` holds ``page_id`` and ``url``; other columns are ignored. ``rules`` maps
     ``host/path`` to a verdict and decides where one fits; otherwise a page is blocked
-    when the lower bound of its host's bad share is over ``limit``. Hosts without labels,
-    and null or malformed urls (empty host and path), are allowed. Repeated rows stay.
+    when the lower bound of its host's bad share is over ``limit``. Hosts without labels are
+    judged by their domain or suffix; null or malformed urls (empty host and path) are
+    allowed. Repeated rows stay.
     """
     split = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    reputation, _ = host_reputation(outcomes)
-    judged = spread_join(split, reputation.select("host", "bad_at_least"), ["host"], ["page_id", "path"], "left")
+    reputation, _ = host_reputation(outcomes, others=split)
+    judged = checked_join(split, materialize(reputation.select("host", "bad_at_least"), "reputation"), ["host"], "left")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None)
     by_host = F.when(F.coalesce("bad_at_least", F.lit(0.0)) > limit, "block").otherwise("allow")

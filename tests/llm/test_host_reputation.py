@@ -50,3 +50,17 @@ def test_few_labels_lean_on_the_domain(spark):
     assert share["fine.org"].bad_share < 0.1
     pages = spark.createDataFrame([(1, "http://bad.spam.com/x"), (2, "http://fine.org/x"), (3, "http://unseen.com")], "page_id long, url string")
     assert {r.page_id: r.verdict for r in judge_urls(pages, table, {}).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_hosts_without_labels_follow_their_domain(spark):
+    outcomes = [("bad.spam.com", True)] * 80 + [("worse.spam.com", True)] * 60 + [("worse.spam.com", False)] * 5
+    outcomes += [(f"h{i}.fine{i % 3}.com", False) for i in range(9)] * 20 + [("10.0.3.4", True)] * 50
+    table = spark.createDataFrame(outcomes, "host string, bad boolean")
+    expected = {
+        "x.spam.com": "block", "spam.com": "block", "y.spam.com:8080": "block", "x.fine1.com": "allow", "unseen.com": "allow",
+        "unseen.org": "allow", "10.0.3.4": "block", "10.9.3.4": "allow", "": "allow",
+    }
+    pages = spark.createDataFrame([(i, f"http://{host}/x") for i, host in enumerate(expected)] * 2, "page_id long, url string")
+    found = judge_urls(pages, table, {}).collect()
+    assert len(found) == 2 * len(expected)
+    assert {r.host: r.verdict for r in found} == expected
