@@ -64,3 +64,16 @@ def test_hosts_without_labels_follow_their_domain(spark):
     found = judge_urls(pages, table, {}).collect()
     assert len(found) == 2 * len(expected)
     assert {r.host: r.verdict for r in found} == expected
+
+
+def test_sites_under_a_shared_suffix_are_told_apart(spark):
+    outcomes = [(f"h{i}.spam.{suffix}", True) for suffix in ("com.cn", "github.io", "blogspot.com.br") for i in range(9)] * 9
+    outcomes += [(f"h.fine{i}.{suffix}", False) for suffix in ("com.cn", "github.io", "blogspot.com.br", "my.own") for i in range(40)] * 9
+    outcomes += [("h.spam.my.own", True)] * 80 + [("new.spam.com.cn", True)]
+    table = spark.createDataFrame(outcomes, "host string, bad boolean")
+    hosts = ["new.spam.com.cn", "x.spam.com.cn", "x.spam.github.io", "x.spam.blogspot.com.br", "x.fine1.com.cn", "x.new.com.cn", "x.spam.my.own"]
+    pages = spark.createDataFrame([(i, f"http://{host}/x") for i, host in enumerate(hosts)], "page_id long, url string")
+    blocked = {r.host for r in judge_urls(pages, table, {}).where("verdict = 'block'").collect()}
+    assert blocked == set(hosts[:4])
+    blocked = {r.host for r in judge_urls(pages, table, {}, suffixes=["my.own"]).where("verdict = 'block'").collect()}
+    assert "x.spam.my.own" in blocked and "x.spam.com.cn" not in blocked
