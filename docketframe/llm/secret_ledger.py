@@ -34,6 +34,13 @@ class Rule:
     version: int = 1
 
 
+KEY_BEGIN = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+#: All up to the END line, unless another BEGIN or END comes first. Possessive, as Java would need a deep stack to step back.
+TO_KEY_END = r"(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+#: Without an END line: header lines, then key characters. In JSON and settings files, line ends are written as escapes.
+KEY_HEADERS = r"(?:(?:\s|\\+[nrt])*+[A-Z][A-Za-z-]*+:[^\r\n\\]*+)*+"
+KEY_CHARACTERS = r"(?:[A-Za-z0-9+/=\s]++|\\+(?:[nrt/]|u00[0-9A-Fa-f]{2}))*+"
+
 RULES = (
     Rule(
         "assign",
@@ -44,7 +51,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}", group=0, at_least=16),
     Rule("hex", r"[0-9a-f]{32,}", group=0, at_least=32),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", group=0, at_least=32),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", group=0, at_least=32),
+    Rule("private_key", f"{KEY_BEGIN}(?:{TO_KEY_END}|{KEY_HEADERS}{KEY_CHARACTERS})", group=0, at_least=32, version=2),
 )
 
 
