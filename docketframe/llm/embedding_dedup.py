@@ -1,14 +1,15 @@
 """Near-duplicate vectors by learned binary codes.
 
-Iterative quantisation learns rotations of the centred vectors whose signs lose least,
+Iterative quantisation learns rotations of the unit vectors whose signs lose least,
 on a bounded sample; the signs of every vector then form its binary code. Each stretch
 of CODE_BITS bits indexes a Hamming table, vectors that share a bucket in any table are
 candidates, and these are compared by cosine on the original vectors. Equal vectors are
 collapsed first, a pair that meets in several tables is counted in the first, and large
 buckets are compared in parts of bounded size.
 
-With four rotations of 64 dimensions there are 16 tables of 16 bits. A pair at cosine
-0.97 is then found with a chance of about 0.99, one at 0.93 with about 0.9.
+There are as many rotations as TABLES tables need. A pair at cosine 0.93 agrees in all bits
+of a table with a chance of about 0.13, so 48 tables find it with a chance of 0.998. The
+vectors are not centred: that would widen the angles of close pairs near a common mean.
 """
 
 from __future__ import annotations
@@ -22,34 +23,30 @@ from docketframe.operators.components import connected_components
 from docketframe.session import materialize
 
 CODE_BITS = 16
-ROTATIONS = 4
+TABLES = 48
 SAMPLE_VECTORS = 20_000
 FIT_ROUNDS = 30
 COMPARED_AT_ONCE = 1024
 ROWS_PER_GROUP = 20_000
 
 
-def learn_rotations(sample: np.ndarray, rotations: int = ROTATIONS) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and rotation matrices, side by side, that bring the sample close to its signs."""
-    mean = sample.mean(axis=0)
-    centred = sample - mean
+def learn_rotations(sample: np.ndarray, tables: int = TABLES) -> np.ndarray:
+    """Rotation matrices that bring the sample close to its signs, side by side, cut to the bits of ``tables``."""
     dims, found = sample.shape[1], []
-    for seed in range(rotations):
+    for seed in range(-(-tables * CODE_BITS // dims)):
         rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dims, dims)))[0]
         for _ in range(FIT_ROUNDS):
-            signs = np.where(centred @ rotation >= 0, 1.0, -1.0)
-            left, _, right = np.linalg.svd(centred.T @ signs)
+            signs = np.where(sample @ rotation >= 0, 1.0, -1.0)
+            left, _, right = np.linalg.svd(sample.T @ signs)
             rotation = left @ right
         found.append(rotation)
-    return mean, np.hstack(found)
+    return np.hstack(found)[:, : tables * CODE_BITS]
 
 
-def table_keys(units: np.ndarray, mean: np.ndarray, rotations: np.ndarray) -> np.ndarray:
-    """The bucket of each vector in each table; the last bits that fill no table are left out."""
-    bits = (units - mean) @ rotations >= 0
-    tables = max(1, bits.shape[1] // CODE_BITS)
-    bits = bits[:, : tables * CODE_BITS].reshape(len(units), tables, -1)
-    return bits @ (1 << np.arange(bits.shape[2]))
+def table_keys(units: np.ndarray, rotations: np.ndarray) -> np.ndarray:
+    """The bucket of each vector in each table."""
+    bits = (units @ rotations >= 0).reshape(len(units), -1, CODE_BITS)
+    return bits @ (1 << np.arange(CODE_BITS))
 
 
 def unit_rows(vectors: pa.Array, dims: int) -> np.ndarray:
@@ -101,12 +98,12 @@ def _compared(distinct: DataFrame, cosine: float) -> DataFrame:
     """Rows ``(src, null, links)`` with link counts and ``(src, dst, null)`` with spanning links."""
     dims = distinct.agg(F.max(F.size("embedding"))).first()[0]
     sample = distinct.orderBy(F.xxhash64("embedding"), "id").limit(SAMPLE_VECTORS).select("embedding").toArrow()
-    mean, rotations = learn_rotations(unit_rows(sample.column(0).combine_chunks(), dims))
+    rotations = learn_rotations(unit_rows(sample.column(0).combine_chunks(), dims))
 
     def index(batches):
         for batch in batches:
             if batch.num_rows:
-                keys = table_keys(unit_rows(batch.column("embedding"), dims), mean, rotations)
+                keys = table_keys(unit_rows(batch.column("embedding"), dims), rotations)
                 listed = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel().astype(np.int32))
                 )
@@ -136,6 +133,8 @@ def _compared(distinct: DataFrame, cosine: float) -> DataFrame:
             run = slice(start, end)
             linked = units[run] @ units[run].T >= cosine
             for earlier in range(table[start]):
+                if not linked.any():
+                    break
                 linked &= keys[run, earlier][:, None] != keys[run, earlier]
             np.fill_diagonal(linked, False)
             if part[run].min() != part[run].max():

@@ -57,3 +57,26 @@ def test_odd_vectors_link_with_nothing(spark):
     assert len(found) == len(rows) and linked == [(0, 3, 60), (60, 3, 60), (60, 3, 60), (61, 3, 60)]
     assert link_similar_vectors(spark.createDataFrame(rows[:12], SCHEMA)).where("n_links > 0 or not kept").count() == 0
     assert link_similar_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("dims, shared", [(64, 0.0), (32, 0.0), (64, 0.5), (32, 0.5)])
+def test_pairs_just_above_the_limit_are_found(spark, dims, shared):
+    """``shared`` is the squared length of the vectors' common part."""
+    rng, common = np.random.default_rng(5), np.eye(dims)[0] * np.sqrt(shared)
+    first = rng.normal(size=(1500, dims)) * np.sqrt((1 - shared) / dims) + common
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    away = rng.normal(size=first.shape)
+    away -= (away * first).sum(axis=1)[:, None] * first
+    away /= np.linalg.norm(away, axis=1)[:, None]
+    cosine = rng.uniform(0.9301, 0.95, size=(len(first), 1))
+    second = cosine * first + np.sqrt(1 - cosine**2) * away
+    rows = [(v.tolist(), 0) for v in np.vstack([first, second]).astype(np.float32)]
+    units = np.array([v for v, _ in rows])
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, 0)
+    links = (cosines >= 0.93).sum(axis=1)
+    assert (cosines > 0.95).sum() < 0.01 * links.sum()
+    found = link_similar_vectors(spark.createDataFrame([(i, v, label, "x") for i, (v, label) in enumerate(rows)], SCHEMA))
+    counted = np.array([r.n_links for r in sorted(found.collect())])
+    assert (counted <= links).all() and counted.sum() >= 0.99 * links.sum()
