@@ -16,16 +16,21 @@ from docketframe.llm.bpe import decode_ids, encode_text
 from docketframe.llm.embedding_dedup import link_similar_vectors
 from docketframe.llm.exact_dedup import exact_duplicates
 from docketframe.llm.host_reputation import judge_urls, url_host
+from docketframe.llm.licence_scan import find_licences
 from docketframe.llm.line_dedup import drop_repeated_lines
 from docketframe.llm.ngram_join import link_similar_texts
 from docketframe.llm.packing import pack_documents
 from docketframe.llm.quality import grade_documents, train_quality_model
 from docketframe.llm.secret_ledger import scan_versions
+from docketframe.llm.token_alignment import align_tokenizers
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 BASE_SECRETS = ("assign", "access", "hex")
+#: The first licence templates: those mentions that count as plain ones.
+PLAIN_MENTIONS = 4
 #: Toxic, of low quality, good.
 GRADES = 3
 
@@ -38,6 +43,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def read_tokenizer(name: str) -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their four-word shingles."""
     return link_similar_texts(read_table(spark, data_dir, "documents"), words=4, percent=85)
@@ -119,3 +129,32 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences of each document: places of the plain mentions, and the labels of all that was found."""
+    found = find_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("licences", lambda place: place["template"] < PLAIN_MENTIONS)
+    places = found.select("doc_id", "n_words", "licences", base.alias("base"))
+
+    def listed(licences: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(licences)["label"])), ",")
+
+    return places.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.col("base")["start"]).cast("long").alias("first_word"),
+        F.array_max(F.col("base")["start"]).cast("long").alias("last_word"),
+        listed("base").alias("base_labels"),
+        listed("licences").alias("labels"),
+        F.coalesce(F.array_max(F.col("licences")["share"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how usual its links are."""
+    documents = read_table(spark, data_dir, "documents")
+    found, _ = align_tokenizers(documents, *[read_tokenizer(name) for name in ALIGNED_TOKENIZERS])
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return found.select("doc_id", *counts, F.col("groups").alias("groups_sha256"))
