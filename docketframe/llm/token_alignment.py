@@ -31,9 +31,9 @@ from docketframe.operators.skew import checked_join
 from docketframe.session import materialize
 
 #: A bucket is closed at this many links or documents; places in it take 16 bits.
-LINKS, DOCUMENTS = 1 << 23, 1 << 16
+LINKS, DOCUMENTS = 1 << 22, 1 << 16
 #: Text that is aligned at once, in characters.
-CHARACTERS = 1 << 22
+CHARACTERS = 1 << 19
 #: Ids have at most this many digits.
 DIGITS = 7
 SPACE_MARK = "▁"
