@@ -34,6 +34,13 @@ def remove_label(c: Column | str, label: str) -> Column:
     return strip_text(F.replace(_col(c), F.lit(label), F.lit("")))
 
 
+def after_label(c: Column | str, label: str) -> Column:
+    """What follows ``label`` and white space at the start of the text, stripped; null when it starts otherwise."""
+    text = strip_text(c)
+    starts = text.rlike(f"^{regex_escape(label)}{_WS_CLASS}")
+    return F.when(starts, strip_text(text.substr(F.lit(len(label) + 1), F.length(text))))
+
+
 def id_from_url(c: Column | str) -> Column:
     """Text after the last '/'; URLs are not parsed, so query and fragment stay."""
     return F.substring_index(_col(c), "/", -1)

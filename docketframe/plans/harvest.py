@@ -53,15 +53,16 @@ def usability_of(captures: DataFrame) -> DataFrame:
     )
 
 
-def detail_fields_of(captures: DataFrame, max_attempt: int | None = None) -> DataFrame:
+def detail_fields_of(captures: DataFrame, max_attempt: int | None = None, exact_labels: bool = False) -> DataFrame:
     """One row per distinct usable detail capture with every field its page
-    supplies (title, agency and posted date as the page shows them)."""
+    supplies (title, agency and posted date as the page shows them).
+    ``exact_labels`` reads labels as ``site.with_detail_fields`` says."""
     cond = F.col("listing_id").isNull() & F.col("html").isNotNull()
     if max_attempt is not None:
         cond = cond & (F.col("attempt") <= max_attempt)
     pages = captures.where(cond).select("capture_id", "docket_id", "url", "attempt", "fetched_at", "html")
     parsed = with_doc(pages).drop("html").withColumn("_usable", site.has_main(PAGE))
-    fields = site.with_detail_fields(parsed).dropDuplicates(["capture_id"])
+    fields = site.with_detail_fields(parsed, exact_labels).dropDuplicates(["capture_id"])
     return fields.where("_usable").drop("_usable")
 
 

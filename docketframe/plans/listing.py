@@ -40,13 +40,13 @@ class RejectedCards(RuntimeError):
     """Raised in strict mode when a kept card fails validation."""
 
 
-def listing_pages_of(captures: DataFrame) -> DataFrame:
+def listing_pages_of(captures: DataFrame, exact_labels: bool = False) -> DataFrame:
     """One narrow row per distinct listing capture with HTML: its cards (in
     document order), next-page flag and banner."""
     pages = captures.where(F.col("listing_id").isNotNull() & F.col("html").isNotNull()).select(
         "capture_id", "listing_id", "page_no", "fetched_at", "html"
     )
-    fields = site.with_listing_fields(with_doc(pages).drop("html"))
+    fields = site.with_listing_fields(with_doc(pages).drop("html"), exact_labels)
     return fields.withColumn("n_cards", F.size("cards")).dropDuplicates(["capture_id"])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketframe.functions.select import Page, all_of, attr, attr_equals, has_attr, has_classes, id_is, tag_is
-from docketframe.functions.text import collapse_whitespace, remove_label
+from docketframe.functions.text import after_label, collapse_whitespace, remove_label, strip_text
 
 PAGE = Page("doc")
 
@@ -60,6 +60,25 @@ def _li_with(label: str, within: Column) -> Column:
     return PAGE.first(all_of(tag_is("li"), PAGE.contains_text(label)), within=within)
 
 
+def _exact_items(scope: Column) -> Column:
+    """Every ``li`` in ``scope`` that holds a value, as the text before the value and the value."""
+    p = PAGE
+    items = F.transform(
+        F.filter(scope, tag_is("li")),
+        lambda li: F.struct(li["ts"].alias("start"), p.first(is_value, within=p.inside(li)).alias("value")),
+    )
+    return F.transform(
+        F.filter(items, lambda x: x["value"].isNotNull()),
+        lambda x: F.struct(
+            strip_text(p.text.substr(x["start"] + 1, x["value"]["ts"] - x["start"])).alias("label"), x["value"].alias("value")
+        ),
+    )
+
+
+def _exact_value(items: str, label: str) -> Column:
+    return F.get(F.filter(items, lambda x: x["label"] == label), F.lit(0))["value"]
+
+
 # -- readiness -------------------------------------------------------------
 def has_main(page: Page = PAGE) -> Column:
     return page.exists(is_main)
@@ -92,7 +111,7 @@ DETAIL_COLUMNS = [
 ]
 
 
-def with_detail_fields(df: DataFrame) -> DataFrame:
+def with_detail_fields(df: DataFrame, exact_labels: bool = False) -> DataFrame:
     """Add every field a detail page supplies on its own, then drop ``doc``.
 
     tracking_number: first ``p.mb-0`` in the first ``div.card-block`` whose
@@ -102,7 +121,8 @@ def with_detail_fields(df: DataFrame) -> DataFrame:
     ``li`` whose text contains the label, then its first ``p.mb-0``. The
     submitter and address structs exist even without their tab. Attachments:
     every ``div.card-block`` whose first ``h3.h5`` has text, with its first
-    download link or ''.
+    download link or ''. With ``exact_labels`` an ``li`` counts only when the text
+    before its value is the label and nothing else.
     """
     p = PAGE
     keep = [c for c in df.columns if c != "doc"]
@@ -135,8 +155,12 @@ def with_detail_fields(df: DataFrame) -> DataFrame:
     )
     labelled = [(n, lb, "_det_s") for n, lb in DETAIL_LABELS]
     labelled += [(n, lb, "_sub_s") for n, lb in SUBMITTER_LABELS + ADDRESS_LABELS]
-    df = _stage(df, {f"_i_{n}": _li_with(lb, F.col(scope)) for n, lb, scope in labelled})
-    df = _stage(df, {f"_v_{n}": p.first(is_value, within=p.inside(F.col(f"_i_{n}"))) for n, _, _ in labelled})
+    if exact_labels:
+        df = _stage(df, {f"{scope}_items": _exact_items(F.col(scope)) for scope in ("_det_s", "_sub_s")})
+        df = _stage(df, {f"_v_{n}": _exact_value(f"{scope}_items", lb) for n, lb, scope in labelled})
+    else:
+        df = _stage(df, {f"_i_{n}": _li_with(lb, F.col(scope)) for n, lb, scope in labelled})
+        df = _stage(df, {f"_v_{n}": p.first(is_value, within=p.inside(F.col(f"_i_{n}"))) for n, _, _ in labelled})
 
     def value(n: str) -> Column:
         return p.text_of(F.col(f"_v_{n}")).alias(n)
@@ -169,7 +193,7 @@ def with_detail_fields(df: DataFrame) -> DataFrame:
 
 
 # -- listing pages -------------------------------------------------------------
-def with_listing_fields(df: DataFrame) -> DataFrame:
+def with_listing_fields(df: DataFrame, exact_labels: bool = False) -> DataFrame:
     """Add ``cards`` (each card's flat fields and first failed check, in
     document order), ``has_next`` and ``banner``, then drop ``doc``.
 
@@ -177,7 +201,8 @@ def with_listing_fields(df: DataFrame) -> DataFrame:
     first ``a`` inside an ``h3.card-title``; id, agency and posted_date from
     the first ``li`` whose text contains 'ID', 'Agency', 'Posted', with every
     occurrence of the label deleted. The banner is the first ``p`` inside a
-    ``.pagination-container``, whitespace runs collapsed.
+    ``.pagination-container``, whitespace runs collapsed. With ``exact_labels`` the
+    ``li`` must start with the label and white space, and only that label goes.
     """
     p = PAGE
     keep = [c for c in df.columns if c != "doc"]
@@ -190,9 +215,14 @@ def with_listing_fields(df: DataFrame) -> DataFrame:
         },
     )
 
+    def starting_with(label: str, within: Column) -> Column:
+        return p.first(all_of(tag_is("li"), lambda li: after_label(p.raw_text(li), label).isNotNull()), within=within)
+
+    find, value_of = (starting_with, after_label) if exact_labels else (_li_with, remove_label)
+
     def locate(c: Column) -> Column:
         inner = p.inside(c)
-        found = [_li_with(label, inner).alias(name) for name, label in CARD_LABELS]
+        found = [find(label, inner).alias(name) for name, label in CARD_LABELS]
         anchor = p.first_inside_any(p.all(is_card_title, within=inner), tag_is("a"))
         return F.struct(*found, anchor.alias("anchor"))
 
@@ -208,7 +238,7 @@ def with_listing_fields(df: DataFrame) -> DataFrame:
             .when(~F.coalesce(has_attr("href")(anchor), F.lit(False)), F.lit("missing_href"))
         )
         fields = [p.text_of(anchor).alias("title"), attr(anchor, "href").alias("url")]
-        fields += [remove_label(p.text_of(x[name]), label).alias(name) for name, label in CARD_LABELS]
+        fields += [value_of(p.text_of(x[name]), label).alias(name) for name, label in CARD_LABELS]
         return F.struct(*fields, reason.alias("reason"))
 
     return df.select(
