@@ -6,23 +6,26 @@ output folder, so a stopped job resumes where it left off. Runs use
 ``trigger(availableNow=True)``: process everything present, then stop.
 
 Delivery is at least once and out of order: copies of a capture repeat its
-capture_id, and a capture can arrive days after it was fetched. The clean
-capture table and the retry alerts compare each batch with the capture ids
-written before, so no capture is too late for them. Only the crawl monitor
-bounds its state by a watermark: it leaves out captures fetched more than
-``LATENESS`` before the newest fetch seen.
-
-Where the result of a micro-batch depends on earlier batches, the batch is
-written with ``foreachBatch`` into its own ``batch_id=N`` folder, overwriting:
-a batch replayed after a failure rewrites the same folder, so output is
-exactly once.
+capture_id, and a capture can arrive days after it was fetched. No capture is too
+late for these jobs: capture ids and what is known of each URL stay in the
+checkpoint's state for good. That state lies in RocksDB, on disk, and a batch looks
+up only its own keys, so neither memory nor the time for a batch grows with the
+captures seen before.
+
+Each micro-batch is written with ``foreachBatch`` into its own ``batch_id=N``
+folder, overwriting: a batch replayed after a failure starts from the same state and
+rewrites the same folder, so output is exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from docketframe import schemas
 from docketframe.plans import site
@@ -32,14 +35,27 @@ from docketframe.functions.text import absolute_url
 from docketframe.operators.shred import shred_once
 from docketframe.sources.tables import read_captures_stream
 
-LATENESS = "11 days"
 WINDOW = "1 hour"
+DAY = "1 day"
+LATE = "24 hours"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 RECORD_OUTPUT = ["listing_id", "seq", *schemas.RECORD_FIELDS]
 
 
-def _run(writer, checkpoint_dir: str) -> StreamingQuery:
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint_dir: str) -> StreamingQuery:
+    """Run over all that is there, with the state on disk; the session keeps its own settings."""
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
+        query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     return query
 
@@ -66,14 +82,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def dedup_captures(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append each distinct capture once to ``output_dir`` (Parquet)."""
-    stream = read_captures_stream(spark, source_dir, files_per_batch)
+    """Append each distinct capture once to ``output_dir`` (Parquet), however late it arrives."""
+    fresh = read_captures_stream(spark, source_dir, files_per_batch).dropDuplicates(["capture_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(batch, output_dir, batch_id, "capture_id")
-        _write_batch(fresh.dropDuplicates(["capture_id"]), output_dir, batch_id)
+        _write_batch(batch, output_dir, batch_id)
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint_dir)
+    return _run(spark, fresh.writeStream.foreachBatch(write), checkpoint_dir)
 
 
 def read_clean_captures(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -86,11 +101,8 @@ def capture_rates(
 ) -> StreamingQuery:
     """Per micro-batch, append per (docket, hour window, url) counts of new
     distinct captures and failures; ``read_capture_rates`` rolls them up."""
-    stream = read_captures_stream(spark, source_dir, files_per_batch)
-    fresh = (
-        stream.withWatermark("fetched_at", LATENESS)
-        .dropDuplicatesWithinWatermark(["capture_id"])
-        .select("docket_id", "url", F.window("fetched_at", WINDOW).start.alias("window_start"), F.col("html").isNull().alias("failed"))
+    captures = read_captures_stream(spark, source_dir, files_per_batch).select(
+        "capture_id", "docket_id", "url", F.window("fetched_at", WINDOW).start.alias("window_start"), F.col("html").isNull().alias("failed")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -99,7 +111,7 @@ def capture_rates(
         )
         _write_batch(partial, output_dir, batch_id)
 
-    return _run(fresh.writeStream.foreachBatch(write), checkpoint_dir)
+    return _run(spark, captures.dropDuplicates(["capture_id"]).writeStream.foreachBatch(write), checkpoint_dir)
 
 
 def read_capture_rates(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -112,36 +124,102 @@ def read_capture_rates(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 # -- retry-budget alerts -----------------------------------------------------------
-def detail_outcomes(
+def _usable_flags(captures: DataFrame) -> DataFrame:
+    """Detail captures within the retry budget, each with a ``usable`` flag in place of its page."""
+    details = captures.where(F.col("listing_id").isNull() & (F.col("attempt") <= MAX_ATTEMPTS))
+    parsed = details.withColumn("doc", shred_once("html")).drop("html")
+    return parsed.withColumn("usable", F.coalesce(site.has_main(PAGE), F.lit(False))).drop("doc")
+
+
+def retry_alerts(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append one narrow row per new distinct detail capture within the retry
-    budget: url, docket, capture id, attempt and whether it was usable."""
-    stream = read_captures_stream(spark, source_dir, files_per_batch)
-    details = stream.where(F.col("listing_id").isNull() & (F.col("attempt") <= MAX_ATTEMPTS))
-    parsed = details.select("url", "docket_id", "capture_id", "attempt", "fetched_at", shred_once("html").alias("doc"))
-    usable = F.coalesce(site.has_main(PAGE), F.lit(False)).alias("usable")
-    outcomes = parsed.select("url", "docket_id", "capture_id", "attempt", "fetched_at", usable)
+    """Append a row for each URL whose attempts have all arrived, whenever something about it changes.
+
+    What has arrived for each URL is the query's state. ``read_exhausted_urls`` takes each
+    URL's last row, which says whether a usable capture came after all."""
+    captures = _usable_flags(read_captures_stream(spark, source_dir, files_per_batch))
+    known = captures.groupBy("url").agg(
+        F.min("docket_id").alias("docket_id"),
+        F.size(F.collect_set("capture_id")).cast("long").alias("attempts"),
+        F.collect_set("attempt").alias("seen"),
+        F.bool_or("usable").alias("usable"),
+    )
+    every_attempt = F.array(*[F.lit(a) for a in range(1, MAX_ATTEMPTS + 1)])
+    exhausted = known.where(F.size(F.array_except(every_attempt, "seen")) == 0).drop("seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(batch, output_dir, batch_id, "capture_id")
-        _write_batch(fresh.dropDuplicates(["capture_id"]), output_dir, batch_id)
+        _write_batch(batch, output_dir, batch_id)
 
-    return _run(outcomes.writeStream.foreachBatch(write), checkpoint_dir)
+    return _run(spark, exhausted.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
 
 
 def read_exhausted_urls(spark: SparkSession, output_dir: str) -> DataFrame:
     """URLs whose attempts 1, 2 and 3 have all arrived with none usable, and
     that have no usable capture within the budget at all."""
     rows = spark.read.parquet(output_dir)
-    per_url = rows.groupBy("url").agg(
-        F.first("docket_id").alias("docket_id"),
-        F.count_distinct("capture_id").alias("attempts"),
-        F.collect_set("attempt").alias("seen"),
-        F.bool_or("usable").alias("usable"),
+    last = rows.groupBy("url").agg(F.max_by(F.struct("docket_id", "attempts", "usable"), "batch_id").alias("last"))
+    return last.where("not last.usable").select("url", "last.docket_id", "last.attempts")
+
+
+# -- docket activity ---------------------------------------------------------------
+CHOICE = "attempt int, fetched long, capture_id long, docket_id string, day timestamp, late boolean"
+
+
+def _changed_choice(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Counts to add when a URL's chosen capture changes: one for the new choice, minus one for the old."""
+    old = state.get if state.exists else None
+    best = old
+    for batch in batches:
+        first = batch.sort_values(["attempt", "fetched", "capture_id"]).iloc[0]
+        new = (int(first.attempt), int(first.fetched), int(first.capture_id), first.docket_id, first.day, bool(first.late))
+        best = new if best is None else min(best, new, key=lambda choice: choice[:3])
+    if best is not None and (old is None or best[:3] != old[:3]):
+        state.update(best)
+        changes = [(choice[3], choice[4], sign, sign * choice[5]) for choice, sign in ((old, -1), (best, 1)) if choice]
+        yield pd.DataFrame(changes, columns=["docket_id", "window_start", "comments", "late"])
+
+
+def docket_activity(
+    spark: SparkSession, source_dir: str, listed: DataFrame, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Count comments per docket and day of capture, each URL at the capture that the harvest would choose.
+
+    ``listed`` holds the ``url`` of each listed comment page. The state keeps one choice for
+    each URL. When a capture that arrives late replaces it, the comment is taken from the old
+    day and counted on the new one. ``read_docket_activity`` adds up these changes."""
+    captures = _usable_flags(read_captures_stream(spark, source_dir, files_per_batch)).where("usable")
+    late = F.col("ingested_at") > F.col("fetched_at") + F.expr(f"INTERVAL {LATE}")
+    choices = captures.join(listed.select("url").distinct(), "url", "left_semi").select(
+        "url",
+        "attempt",
+        F.unix_micros("fetched_at").alias("fetched"),
+        "capture_id",
+        "docket_id",
+        F.window("fetched_at", DAY).start.alias("day"),
+        late.alias("late"),
+    )
+    changes = choices.groupBy("url").applyInPandasWithState(
+        _changed_choice,
+        "docket_id string, window_start timestamp, comments long, late long",
+        CHOICE,
+        "update",
+        GroupStateTimeout.NoTimeout,
     )
-    exhausted = F.forall(F.array(*[F.lit(a) for a in range(1, MAX_ATTEMPTS + 1)]), lambda a: F.array_contains("seen", a))
-    return per_url.where(exhausted & ~F.col("usable")).select("url", "docket_id", "attempts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(_summed(batch), output_dir, batch_id)
+
+    return _run(spark, changes.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("docket_id", "window_start").agg(F.sum("comments").alias("comments"), F.sum("late").alias("late"))
+
+
+def read_docket_activity(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Comments per docket and day, and how many of them arrived over a day after their capture."""
+    return _summed(spark.read.parquet(output_dir).drop("batch_id")).where("comments > 0")
 
 
 # -- incremental harvest -------------------------------------------------------------
@@ -188,7 +266,7 @@ def incremental_harvest(
         )
         _write_batch(joined, f"{output_dir}/records", batch_id)
 
-    return _run(usable.writeStream.foreachBatch(write), checkpoint_dir)
+    return _run(spark, usable.writeStream.foreachBatch(write), checkpoint_dir)
 
 
 def read_harvest(spark: SparkSession, output_dir: str) -> DataFrame:
