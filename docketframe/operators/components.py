@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketframe.session import materialize, materialize_measured
+from docketframe.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long its chains are. Each intermediate table is written once to the shared
     checkpoint folder, so a lost executor costs one step at most.
     """
-    links, count = _distinct_links(edges)
+    links = _distinct_links(edges)
     passes = []
-    while count:
+    while not links.isEmpty():
         both = links.union(links.select("dst", "src"))
         parents = both.groupBy("src").agg(F.min("dst").alias("dst"))
         parents = parents.select(F.col("src").alias("node"), F.least("src", "dst").alias("parent"))
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         as_src = roots.select(F.col("node").alias("src"), F.col("parent").alias("src_root"))
         as_dst = roots.select(F.col("node").alias("dst"), F.col("parent").alias("dst_root"))
         merged = links.join(as_src, "src").join(as_dst, "dst")
-        links, count = _distinct_links(merged.select(F.col("src_root").alias("src"), F.col("dst_root").alias("dst")))
+        links = _distinct_links(merged.select(F.col("src_root").alias("src"), F.col("dst_root").alias("dst")))
     if not passes:
         return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     labels = passes.pop().withColumnRenamed("parent", "component")
@@ -42,10 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The links between different nodes, each once, and their number."""
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    """The links between different nodes, each once."""
     ordered = edges.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return materialize_measured(ordered.distinct(), "links", F.count("*"))
+    return materialize(ordered.distinct(), "links")
 
 
 def _follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _follow_to_roots(parents: DataFrame) -> DataFrame:
         jumped = parents.join(above, "parent").select(
             "node", F.col("above").alias("parent"), (F.col("above") != F.col("parent")).alias("moved")
         )
-        jumped, moved = materialize_measured(jumped, "roots", F.count_if("moved"))
+        jumped = materialize(jumped, "roots")
         parents = jumped.select("node", "parent")
-        if not moved:
+        if jumped.where("moved").isEmpty():
             return parents

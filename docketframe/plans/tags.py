@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docketframe.functions.text import strip_text
 from docketframe.plans.comments import comment_table
 from docketframe.plans.text import form_letter_key
+from docketframe.session import new_work_dir
 from docketframe.sources.tables import read_table
 
 FORM_LETTER = "form_letter"
@@ -98,7 +99,7 @@ def form_letter_classifier(spark: SparkSession, data_dir: str, num_features: int
     gets from its content: shared text means form letter. The content label
     keeps the model sensible when the training labels are few or all of one
     class."""
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
 
@@ -139,8 +140,10 @@ def form_letter_classifier(spark: SparkSession, data_dir: str, num_features: int
             LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=50),
         ]
     )
-    model = pipeline.fit(real.unionByName(prior))
-    scored = model.transform(data)
+    # A saved model leaves out the training summary, which holds on to the session and so cannot go to tasks.
+    path = new_work_dir(spark, "form-letter-model")
+    pipeline.fit(real.unionByName(prior)).save(path)
+    scored = PipelineModel.load(path).transform(data)
     score = vector_to_array("probability")[1]
     return scored.select(
         "id", score.alias("score"), (score >= 0.5).alias("is_form_letter"), "labelled"

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from docketframe.plans.entities import submitter_entities
 from docketframe.plans.tags import FORM_LETTER, consensus_of, form_letter_classifier, is_test_id, votes_of
 from docketframe.sources.tables import read_table
 
@@ -39,3 +41,10 @@ def test_few_one_sided_labels_still_give_a_sensible_model(spark, data_root):
     out, rows, accuracy, majority = held_out(spark, folder)
     assert accuracy >= majority
     assert out.count() == out.select("id").distinct().count()
+
+
+def test_scoring_works_after_other_jobs_of_the_session(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    assert submitter_entities(spark, folder).count() > 0
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).count()
+    assert form_letter_classifier(spark, folder).count() > 0
