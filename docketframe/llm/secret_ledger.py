@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketframe.llm.line_dedup import free_name
 from docketframe.operators.skew import checked_join
 from docketframe.session import materialize
 
@@ -114,7 +115,8 @@ def scan_versions(
     ]
     added = due.select("blob", F.filter(F.array(*scanned), lambda s: s["spans"].isNotNull()).alias("scans"))
     added = materialize(added.select("blob", F.inline("scans")), "ledger")
-    every = added if ledger is None else ledger.select(added.columns).union(added)
+    # A batch appended twice counts once.
+    every = added if ledger is None else ledger.select(added.columns).dropDuplicates(["blob", "kind", "version"]).union(added)
     order = F.array(*[F.lit(r.kind) for r in rules])
     current_rule = reduce(
         lambda a, b: a | b, [(F.col("kind") == r.kind) & (F.col("version") == r.version) for r in rules]
@@ -151,7 +153,8 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     """
     findings, _ = scan_versions(documents.select("text"))
     found = findings.where(F.size("secrets") > 0).dropDuplicates(["blob"])
-    found = materialize(found.toDF("_blob", "_secrets"), "secrets")
-    joined = checked_join(documents.withColumn("_blob", F.sha2("text", 256)), found, ["_blob"], "left")
-    masked = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col("_secrets")))
+    blob, secrets = free_name(documents, "blob"), free_name(documents, "secrets")
+    found = materialize(found.toDF(blob, secrets), "secrets")
+    joined = checked_join(documents.withColumn(blob, F.sha2("text", 256)), found, [blob], "left")
+    masked = F.when(F.col(secrets).isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col(secrets)))
     return joined.withColumn("text", masked).select(documents.columns)
