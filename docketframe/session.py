@@ -8,7 +8,11 @@ unset; it then uses a folder under the SQL warehouse.
 
 from __future__ import annotations
 
+import gc
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,9 +70,38 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     lost executor re-reads the table instead of recomputing the whole plan."""
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Folders that ``materialize`` wrote within the innermost ``only_last_table``.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def only_last_table(spark: SparkSession) -> Iterator[None]:
+    """Free the disk that a job of many steps used: of the tables that ``materialize`` writes
+    inside, only the last stays.
+
+    The job must read the others no more once that one is written. After an error all stay."""
+    outer = _written.get()
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+    for folder in written[:-1]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    if outer is not None:
+        outer += written[-1:]
+    # Spark removes shuffle files once no plan in memory refers to them.
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder (not yet created) under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
