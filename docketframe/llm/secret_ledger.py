@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from docketframe.llm.line_dedup import free_name
 from docketframe.operators.skew import checked_join
-from docketframe.session import materialize
+from docketframe.session import materialize, only_last_table
 
 SPANS = "array<struct<start:int,kind:string,end:int>>"
 
@@ -151,10 +151,12 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
 
     All rows and columns stay; a text without secrets, null included, is unchanged.
     """
-    findings, _ = scan_versions(documents.select("text"))
-    found = findings.where(F.size("secrets") > 0).dropDuplicates(["blob"])
     blob, secrets = free_name(documents, "blob"), free_name(documents, "secrets")
-    found = materialize(found.toDF(blob, secrets), "secrets")
+    with only_last_table(documents.sparkSession):
+        findings, _ = scan_versions(documents.select("text"))
+        found = findings.where(F.size("secrets") > 0).dropDuplicates(["blob"])
+        del findings, _
+        found = materialize(found.toDF(blob, secrets), "secrets")
     joined = checked_join(documents.withColumn(blob, F.sha2("text", 256)), found, [blob], "left")
     masked = F.when(F.col(secrets).isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col(secrets)))
     return joined.withColumn("text", masked).select(documents.columns)
