@@ -61,6 +61,8 @@ ATTACHMENT_FILES = _struct(
 
 COMMENT_TAGS = _struct(("comment_id", S), ("reviewer", S), ("tag", S), ("tagged_at", TS), ("note", S))
 
+LETTER_PAGES = _struct(("page_id", L), ("comment_id", S), ("page_no", I), ("text", S), ("scanned_at", TS))
+
 TABLES = {
     "captures": CAPTURES,
     "dockets": DOCKETS,
@@ -68,6 +70,7 @@ TABLES = {
     "rule_sections": RULE_SECTIONS,
     "attachment_files": ATTACHMENT_FILES,
     "comment_tags": COMMENT_TAGS,
+    "letter_pages": LETTER_PAGES,
 }
 
 # Nested comment record.
