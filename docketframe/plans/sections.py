@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketframe.functions.text import _WS_CLASS, tokens
+from docketframe.operators.skew import spread_join
 from docketframe.plans.comments import comment_table
 from docketframe.session import materialize
 from docketframe.sources.tables import read_table
@@ -186,6 +187,24 @@ def section_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations_of(comment_table(spark, data_dir), read_table(spark, data_dir, "rule_sections"))
 
 
+def cited_passages_of(citations: DataFrame, current: DataFrame) -> DataFrame:
+    """Each citation with the heading of its section and the text it names: the paragraph of
+    that letter, or without a letter the whole body. Null where the rule has no such text."""
+    labelled = passage_chunks_of(current).withColumn("paragraph", F.regexp_extract("label", r"^\(([a-z])\)$", 1))
+    passages = labelled.where("paragraph != ''").groupBy("docket_id", "section", "paragraph").agg(F.min_by("text", "para_no").alias("passage"))
+    sections = current.select("docket_id", "section", "heading", "body")
+    found = spread_join(citations, sections, ["docket_id", "section"], ["id", "pos"], "left")
+    found = spread_join(found, passages, ["docket_id", "section", "paragraph"], ["id", "pos"], "left")
+    text = F.when(F.col("paragraph").isNull(), F.col("body")).otherwise(F.col("passage"))
+    return found.select("id", "pos", "docket_id", "section", "paragraph", "heading", text.alias("text"))
+
+
+def cited_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule text that each citation in a comment names."""
+    sections = read_table(spark, data_dir, "rule_sections")
+    return cited_passages_of(citations_of(comment_table(spark, data_dir), sections), current_sections_of(sections))
+
+
 def section_citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cited section: distinct citing comments, citations and heading."""
     sections = read_table(spark, data_dir, "rule_sections")
