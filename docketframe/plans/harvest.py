@@ -160,13 +160,18 @@ class Harvest:
     def full(self) -> DataFrame:
         return self.merged.select("listing_id", "seq", *RECORD_FIELDS)
 
+    @cached_property
+    def completed_urls(self) -> DataFrame:
+        """Detail URLs with a chosen capture, learnt without extracting any record."""
+        return self.first_good.select(F.col("url").alias("detail_url"))
+
     @cached_property
     def failed(self) -> DataFrame:
         """Accepted listing rows whose detail URL has no chosen capture."""
         attempts = self.captures.select("url", "capture_id").groupBy("url").agg(
             F.count_distinct("capture_id").alias("attempts")
         )
-        missing = self.accepted.join(self.chosen.select(F.col("url").alias("detail_url")), "detail_url", "left_anti")
+        missing = self.accepted.join(self.completed_urls, "detail_url", "left_anti")
         return missing.join(attempts.withColumnRenamed("url", "detail_url"), "detail_url", "left").select(
             "listing_id", "seq", "id", "url", "detail_url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts")
         )
@@ -174,22 +179,18 @@ class Harvest:
     @cached_property
     def counts(self) -> DataFrame:
         """Per listing: declared total and cards listed, rejected, completed, failed."""
-
-        def per_listing(df: DataFrame, name: str) -> DataFrame:
-            return df.groupBy("listing_id").agg(F.count(F.lit(1)).alias(name))
-
-        out = self.listing.totals.select("listing_id", F.col("total").alias("declared"))
-        for df, name in (
-            (self.listing.kept, "listed"),
-            (self.listing.rejects, "rejected"),
-            (self.full, "completed"),
-            (self.failed, "failed"),
-        ):
-            out = out.join(per_listing(df, name), "listing_id", "left")
-        return out.select(
-            "listing_id",
-            "declared",
-            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("listed", "rejected", "completed", "failed")],
+        cards = self.listing.kept.groupBy("listing_id").agg(
+            F.count(F.lit(1)).alias("listed"), F.count("reason").alias("rejected")
+        )
+        completed = (
+            self.accepted.join(self.completed_urls, "detail_url", "left_semi")
+            .groupBy("listing_id")
+            .agg(F.count(F.lit(1)).alias("completed"))
+        )
+        totals = self.listing.totals.select("listing_id", F.col("total").alias("declared"))
+        counted = totals.join(cards, "listing_id", "left").join(completed, "listing_id", "left")
+        return counted.na.fill(0, ["listed", "rejected", "completed"]).withColumn(
+            "failed", F.col("listed") - F.col("rejected") - F.col("completed")
         )
 
     @cached_property

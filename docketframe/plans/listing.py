@@ -11,10 +11,12 @@ same rules run over captured pages of any number of listings at once:
    map-side); the chosen pages are written once to the checkpoint folder, so
    the later stages never parse a page again;
 3. the reachable run of pages is found with anti-joins and aggregates instead
-   of a per-listing window, so a huge listing is not one task;
-4. cards get a running position ``seq`` from a blocked prefix sum of card
-   counts, are cut at the declared total, and are validated; rejected cards
-   keep their ``seq``.
+   of a per-listing window, and pages meet their listing's limit in joins that
+   deal one listing to many tasks, so a huge listing is not one task;
+4. pages get the position of their first card from a blocked prefix sum of card
+   counts, and pages past the declared total go;
+5. only then do the cards join in, by page: they are numbered (``seq``), cut at
+   the total and validated; rejected cards keep their ``seq``.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from docketframe.functions.text import parse_count
 from docketframe.operators.ordering import exclusive_prefix_sum
+from docketframe.operators.skew import spread_join
 from docketframe.plans import site
 from docketframe.plans.pages import with_doc
 from docketframe.session import materialize
@@ -68,9 +71,12 @@ def totals_of(listing_ids: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def reachable_of(chosen: DataFrame) -> DataFrame:
-    """Chosen pages on the unbroken run from page 1: each page present with a
-    card, and every earlier page offering a next-page button."""
-    good = chosen.where((F.col("n_cards") > 0) & (F.col("page_no") >= 1))
+    """listing_id, page_no, capture_id and n_cards of the chosen pages on the
+    unbroken run from page 1: each page present with a card, and every earlier
+    page offering a next-page button."""
+    good = chosen.where((F.col("n_cards") > 0) & (F.col("page_no") >= 1)).select(
+        "listing_id", "page_no", "capture_id", "n_cards", "has_next"
+    )
     keys = good.select("listing_id", "page_no")
     candidates = keys.select("listing_id", (F.col("page_no") + 1).alias("gap")).unionByName(
         keys.select("listing_id").distinct().withColumn("gap", F.lit(1))
@@ -84,23 +90,34 @@ def reachable_of(chosen: DataFrame) -> DataFrame:
     limits = first_gap.join(stop, "listing_id", "left").select(
         "listing_id", F.least("first_gap", F.coalesce("stop", "first_gap")).alias("limit")
     )
-    return good.join(limits, "listing_id").where(F.col("page_no") < F.col("limit")).drop("limit")
+    within = spread_join(good, limits, ["listing_id"], ["page_no"]).where(F.col("page_no") < F.col("limit"))
+    return within.drop("limit", "has_next")
 
 
-def sequenced_cards(reachable: DataFrame) -> DataFrame:
-    """Cards of reachable pages with ``seq`` = cards on earlier pages + position."""
+def page_offsets(reachable: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per reachable page that starts within its listing's declared total: the
+    number of cards on earlier pages (``offset``) and that total."""
     offsets = exclusive_prefix_sum(
         reachable.select("listing_id", "page_no", "n_cards"), "listing_id", "page_no", "n_cards"
     ).drop("n_cards")
+    limited = spread_join(offsets, totals.select("listing_id", "total"), ["listing_id"], ["page_no"])
+    return limited.where(F.col("offset") < F.col("total"))
+
+
+def sequenced_cards(chosen: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Cards within the declared total, with ``seq`` = cards on earlier pages + position."""
     return (
-        reachable.select("listing_id", "page_no", "capture_id", F.posexplode("cards").alias("pos", "card"))
+        chosen.select("listing_id", "page_no", "cards")
         .join(offsets, ["listing_id", "page_no"])
+        .select("listing_id", "offset", "total", F.posexplode("cards").alias("pos", "card"))
         .select(
             "listing_id",
             (F.col("offset") + F.col("pos") + 1).alias("seq"),
+            "total",
             *[F.col(f"card.{f}").alias(f) for f in CARD_FIELDS],
             F.col("card.reason").alias("reason"),
         )
+        .where(F.col("seq") <= F.col("total"))
     )
 
 
@@ -136,8 +153,7 @@ class ListingBuild:
     @cached_property
     def kept(self) -> DataFrame:
         """Cards within reach and within the declared total, valid or not."""
-        totals = self.totals.select("listing_id", "total")
-        return sequenced_cards(self.reachable).join(totals, "listing_id").where(F.col("seq") <= F.col("total"))
+        return sequenced_cards(self.chosen, page_offsets(self.reachable, self.totals))
 
     @cached_property
     def rejects(self) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from docketframe.plans.harvest import Harvest
-from docketframe.plans.listing import ListingBuild, RejectedCards
+from docketframe.plans.listing import ListingBuild, RejectedCards, page_offsets, reachable_of
 from pages_fixture import BASE, capture, card, detail_page, frame, listing_page
 
 
@@ -98,3 +99,24 @@ def test_first_usable_attempt_within_three_wins(spark):
     assert failed == {2: (url2, 4), 3: (f"{BASE}{BASE}/comment/C-3", 0)}
     (counts,) = h.counts.collect()
     assert (counts.declared, counts.listed, counts.rejected, counts.completed, counts.failed) == (10, 3, 0, 1, 2)
+
+
+def test_one_huge_listing_is_spread_over_tasks(spark):
+    """With broadcasts and adaptive plans off, pages of one listing meet its limit and total in many tasks."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in zip(names, ["-1", "false", "8"]):
+        spark.conf.set(name, value)
+    try:
+        pages = spark.range(1, 3001).selectExpr(
+            "if(id <= 1000, 'hot', concat('L', id)) AS listing_id", "cast(if(id <= 1000, id, 1) AS int) AS page_no",
+            "id AS capture_id", "2 AS n_cards", "true AS has_next")
+        reach = reachable_of(pages)
+        totals = reach.select("listing_id").distinct().withColumn("total", F.lit(1500))
+        offsets = page_offsets(reach, totals)
+        for rows, kept in ((reach, 1000), (offsets, 750)):
+            per_task = [r["count"] for r in rows.where("listing_id = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(per_task) == kept and max(per_task) < kept / 2
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
