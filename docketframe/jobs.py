@@ -11,8 +11,8 @@ builds its DataFrames with the plans in ``docketframe.plans`` and writes them:
   (``failed_details``) and the per-listing counts (``harvest_counts``) beside.
 * ``run_standalone``: one JSON object per usable detail capture, explicit nulls.
 * ``run_archive``: the page archive as Parquet, overwriting.
-* ``merge_into_comment_table``: upsert one harvest batch into a comment table
-  kept as versioned Parquet folders; applying a batch twice changes nothing.
+* ``update_comments``: upsert the comments of one folder of captures into the
+  comment table that reports read; applying a batch twice changes nothing.
 
 Every folder a job writes is named by the caller; the jobs delete nothing.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from docketframe.plans import export
-from docketframe.plans.comments import TABLE_COLUMNS, merge_comment_batch
+from docketframe.plans.comments import merge_into_comment_table
 from docketframe.plans.harvest import SITE_BASE, Harvest, detail_fields_of, standalone_of
 from docketframe.plans.listing import ListingBuild, RejectedCards
 from docketframe.schemas import RECORD, RECORD_FIELDS
@@ -75,19 +75,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).json(path).select("listing_id", "seq", *RECORD_FIELDS)
 
 
-def merge_into_comment_table(
-    spark: SparkSession, table_dir: str, version: int, batch: DataFrame
-) -> str:
-    """Upsert ``batch`` (comment rows with ``fetched_at``) into the comment
-    table kept as ``{table_dir}/v={n}`` folders; writes ``v={version}`` from
-    ``v={version - 1}`` (or from the batch alone for version 0)."""
-    batch = batch.select(*TABLE_COLUMNS)
-    if version > 0:
-        target = spark.read.parquet(f"{table_dir}/v={version - 1}").select(*TABLE_COLUMNS)
-        merged = merge_comment_batch(target, batch)
-    else:
-        merged = merge_comment_batch(batch.limit(0), batch)
-    path = f"{table_dir}/v={version}"
-    write_parquet(merged, path)
-    return path
-
+def update_comments(spark: SparkSession, data_dir: str, batch_dir: str, base: str = SITE_BASE) -> None:
+    """Harvest the captures of ``batch_dir`` into the ``comments`` table of ``data_dir``."""
+    merge_into_comment_table(spark, data_dir, Harvest(read_captures(spark, batch_dir), base).comment_set)

@@ -17,7 +17,7 @@ from docketframe.functions.text import normalise_name, parse_display_date, strip
 from docketframe.plans.harvest import SITE_BASE, harvest
 from docketframe.schemas import RECORD_FIELDS
 from docketframe.session import materialize
-from docketframe.sources.tables import read_table
+from docketframe.sources.tables import has_table, read_table, table_path
 
 TABLE_COLUMNS = ["listing_id", "seq", *RECORD_FIELDS, "fetched_at"]
 
@@ -25,11 +25,33 @@ TABLE_COLUMNS = ["listing_id", "seq", *RECORD_FIELDS, "fetched_at"]
 def comment_table(spark: SparkSession, data_dir: str, base: str = SITE_BASE) -> DataFrame:
     """The comment table: record, listing position, chosen capture and docket.
 
-    Every report below reads it in several branches, so it is written once to
-    the shared checkpoint folder and read back from there."""
+    A data folder that holds a ``comments`` table (see ``merge_into_comment_table``) is read
+    from there, without parsing a page. Otherwise the table is harvested from the captures and,
+    as every report below reads it in several branches, written once to the work folder."""
+    if has_table(spark, data_dir, "comments"):
+        return spark.read.parquet(table_path(data_dir, "comments")).drop("bucket")
     return materialize(harvest(spark, data_dir, base).comment_set)
 
 
+def merge_into_comment_table(spark: SparkSession, data_dir: str, batch: DataFrame, buckets: int = 256) -> None:
+    """Upsert ``batch``, rows as ``comment_table`` gives them, into the ``comments`` table of
+    ``data_dir``, which the first batch creates.
+
+    Rows lie in folders by a hash of their id, and only folders that the batch touches are
+    rewritten. ``buckets`` must stay the same for a table. The merged rows are complete in the
+    work folder before any folder is replaced; one writer at a time.
+    """
+    path = table_path(data_dir, "comments")
+    batch = batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    old = batch.limit(0)
+    if has_table(spark, data_dir, "comments"):
+        touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
+        old = spark.read.schema(batch.schema).parquet(path).where(F.col("bucket").isin(touched))
+    merged = materialize(merge_comment_batch(old, batch), "comments")
+    writer = merged.repartition("bucket").write.partitionBy("bucket").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def merge_comment_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of comment rows into the target by id: the row whose
     capture was fetched later wins (ties: smallest listing_id, then seq).

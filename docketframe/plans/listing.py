@@ -71,8 +71,8 @@ def totals_of(listing_ids: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def reachable_of(chosen: DataFrame) -> DataFrame:
-    """listing_id, page_no, capture_id and n_cards of the chosen pages on the
-    unbroken run from page 1: each page present with a card, and every earlier
+    """listing_id, page_no, capture_id, n_cards and has_next of the chosen pages
+    on the unbroken run from page 1: each page present with a card, and every earlier
     page offering a next-page button."""
     good = chosen.where((F.col("n_cards") > 0) & (F.col("page_no") >= 1)).select(
         "listing_id", "page_no", "capture_id", "n_cards", "has_next"
@@ -91,7 +91,7 @@ def reachable_of(chosen: DataFrame) -> DataFrame:
         "listing_id", F.least("first_gap", F.coalesce("stop", "first_gap")).alias("limit")
     )
     within = spread_join(good, limits, ["listing_id"], ["page_no"]).where(F.col("page_no") < F.col("limit"))
-    return within.drop("limit", "has_next")
+    return within.drop("limit")
 
 
 def page_offsets(reachable: DataFrame, totals: DataFrame) -> DataFrame:

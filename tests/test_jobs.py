@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketframe import jobs
-from docketframe.plans.comments import TABLE_COLUMNS, comment_table
+from docketframe.plans.comments import comment_table, comments_per_docket, merge_into_comment_table
 from docketframe.plans.harvest import Harvest
+from docketframe.plans.sections import section_retrieval
 from docketframe.sources.tables import read_captures
 
 
@@ -61,22 +62,35 @@ def test_listing_job_writes_rows_and_rejects(spark, sample_dir, tmp_path):
 
 
 def test_merge_is_idempotent_and_latest_capture_wins(spark, sample_dir, tmp_path):
-    table = comment_table(spark, sample_dir).select(*TABLE_COLUMNS)
-    base = str(tmp_path / "comments")
-    jobs.merge_into_comment_table(spark, base, 0, table)
-    jobs.merge_into_comment_table(spark, base, 1, table)
-    v0 = spark.read.parquet(f"{base}/v=0")
-    v1 = spark.read.parquet(f"{base}/v=1")
-    assert v0.count() == v1.count() == table.count()
-    assert v1.exceptAll(v0).count() == 0
-    newer = table.limit(1).withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY")).withColumn(
-        "content", F.lit("revised")
-    )
-    jobs.merge_into_comment_table(spark, base, 2, newer)
-    v2 = spark.read.parquet(f"{base}/v=2")
+    table = comment_table(spark, sample_dir)
+    base = str(tmp_path)
+    jobs.update_comments(spark, base, sample_dir)
+    first = comment_table(spark, base).select(table.columns)
+    assert first.count() == table.count() and first.exceptAll(table).count() == 0
+    merge_into_comment_table(spark, base, table)
+    again = comment_table(spark, base).select(table.columns)
+    assert again.count() == table.count() and again.exceptAll(table).count() == 0
+
+    files = set(tmp_path.glob("comments.parquet/bucket=*/*.parquet"))
+    day = F.expr("INTERVAL 1 DAY")
+    newer = table.orderBy("id").limit(1).withColumn("fetched_at", F.col("fetched_at") + day).withColumn("content", F.lit("revised"))
+    older = table.orderBy(F.desc("id")).limit(1).withColumn("fetched_at", F.col("fetched_at") - day).withColumn("content", F.lit("stale"))
+    merge_into_comment_table(spark, base, newer.unionByName(older))
+    after = comment_table(spark, base)
+    assert after.count() == table.count()
     (cid,) = [r.id for r in newer.collect()]
-    assert v2.count() == table.count()
-    assert v2.where(F.col("id") == cid).first().content == "revised"
+    assert [r.id for r in after.where("content in ('revised', 'stale')").collect()] == [cid]
+    replaced = {file.parent for file in files - set(tmp_path.glob("comments.parquet/bucket=*/*.parquet"))}
+    assert 1 <= len(replaced) <= 2
+
+
+def test_reports_on_a_stored_comment_table_need_no_captures(spark, sample_dir, tmp_path):
+    for name in ("dockets", "rule_sections"):
+        os.symlink(os.path.join(sample_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    jobs.update_comments(spark, str(tmp_path), sample_dir)
+    for report in (comments_per_docket, section_retrieval):
+        stored, harvested = report(spark, str(tmp_path)), report(spark, sample_dir)
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, harvested.collect()))
 
 
 def test_archive_keeps_html_unchanged(spark, sample_dir, tmp_path):

@@ -11,6 +11,7 @@ import pytest
 
 from docketframe.plans import crawl, reference_sql, sections, tags
 from docketframe.plans.comments import latest_attachment_files
+from docketframe.plans.rule_search import rule_text_search
 
 QUERIES = {
     "crawl_latency": crawl.crawl_latency,
@@ -20,6 +21,7 @@ QUERIES = {
     "passage_chunks": sections.passage_chunks,
     "section_revision_changes": sections.section_revision_changes,
     "section_tree": sections.section_tree,
+    "rule_text_search": rule_text_search,
     "reviewer_agreement": tags.reviewer_agreement,
     "tag_consensus": tags.tag_consensus,
 }
