@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketframe.functions.text import _WS_CLASS, regex_escape, strip_text, tokens
+from docketframe.operators.skew import spread_join
 from docketframe.plans.comments import comment_table
 
 # Filler words left out of two-word phrases.
@@ -41,9 +42,8 @@ def form_letter_key(content: str = "content") -> F.Column:
     return F.when(F.size(t) > 0, F.array_join(t, " "))
 
 
-def form_letter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comments sharing their body text up to case, punctuation and spacing."""
-    c = comment_table(spark, data_dir).select("id", "docket_id", form_letter_key().alias("key"))
+def form_letter_groups_of(comments: DataFrame) -> DataFrame:
+    c = comments.select("id", "docket_id", form_letter_key().alias("key"))
     keyed = c.where(F.col("key").isNotNull()).select("id", "docket_id", F.sha2("key", 256).alias("key"))
     groups = (
         keyed.groupBy("key")
@@ -54,7 +54,12 @@ def form_letter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("group_size") >= 2)
     )
-    return keyed.join(groups, "key").select("id", "group_id", "group_size", "dockets")
+    return spread_join(keyed, groups, ["key"], ["id"]).select("id", "group_id", "group_size", "dockets")
+
+
+def form_letter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments sharing their body text up to case, punctuation and spacing."""
+    return form_letter_groups_of(comment_table(spark, data_dir))
 
 
 def docket_key_phrases(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -138,11 +143,15 @@ def sentences(content: str = "content") -> F.Column:
     return F.split(F.col(content), r"(?<=[.!?])(?=" + _WS_CLASS + r"|$)")
 
 
-def request_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentences that ask the agency to act, numbered among all sentences."""
+def request_sentences_of(comments: DataFrame) -> DataFrame:
     pattern = r"(?i)\b(" + "|".join(regex_escape(w) for w in REQUEST_WORDS) + r")\b"
-    c = comment_table(spark, data_dir).where(F.col("content").isNotNull())
+    c = comments.where(F.col("content").isNotNull())
     parts = c.select("id", F.posexplode(sentences()).alias("pos", "s"))
     return parts.select("id", (F.col("pos") + 1).cast("int").alias("pos"), strip_text("s").alias("sentence")).where(
         F.col("sentence").rlike(pattern)
     )
+
+
+def request_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentences that ask the agency to act, numbered among all sentences."""
+    return request_sentences_of(comment_table(spark, data_dir))
