@@ -58,6 +58,14 @@ def test_near_duplicates_find_every_close_pair_and_no_distant_one(spark, sample)
     assert must, "the sample holds near-duplicate bodies"
 
 
+def test_signatures_are_computed_before_the_pairs_and_once(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [(f"c{i}", " ".join([*words[i:], f"own{i}"])) for i in range(4)]
+    pairs = similarity.similar_pairs(similarity.shingle_sets(spark.createDataFrame(texts, "id string, content string")))
+    assert "array_min" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.id_a, r.id_b) for r in pairs.collect()} == {(f"c{i}", f"c{j}") for j in range(4) for i in range(j)}
+
+
 def test_entities_are_the_connected_components_of_shared_keys(spark, sample):
     folder, rows = sample
     parent = {}
