@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from docketframe.operators.components import connected_components
 from docketframe.operators.skew import spread_join
 
@@ -45,6 +47,14 @@ def test_spread_join_equals_plain_join(spark):
         assert sorted(spread.select(plain.columns).collect()) == sorted(plain.collect())
 
 
+def test_copies_of_the_small_side_are_not_broadcast(spark):
+    large = spark.range(100).withColumn("k", F.col("id") % 3)
+    small = spark.createDataFrame([(0, "text")], "k long, v string")
+    joined = spread_join(large, small, ["k"], ["id"])
+    assert joined.count() == 34
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_entities_follow_chains_of_any_length(spark):
     from docketframe.plans.entities import components
 
