@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
+from docketframe.operators import shred
 from docketframe.operators.shred import shred_page
 
 
@@ -75,3 +78,20 @@ def test_null_html_gives_no_document():
 def test_entities_in_attributes_are_decoded():
     doc = shred_page('<a href="/x?a=1&amp;b=2">q</a>')
     assert dict(doc["elements"][0]["attrs"])["href"] == "/x?a=1&b=2"
+
+
+def test_pages_of_one_batch_are_shredded_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(shred, "CHARS_AT_ONCE", 100)
+    pages = [f"<p>{i}</p>" if i % 7 else None for i in range(60)] + ["<p>" + "x" * 500 + "</p>", ""]
+    parts = list(shred._shred_batches(iter([pa.array(pages), pa.array([None], pa.string())])))
+    assert max(len(part) for part in parts) < 20
+    assert [d and d["text"] for part in parts for d in part.to_pylist()] == [
+        html and shred_page(html)["text"] for html in pages[:-1]
+    ] + ["", None]
+
+
+def test_parsed_pages_stay_with_their_rows(spark):
+    rows = [(i, None if i % 5 == 0 else f"<p>{i}</p>" + "<b></b>" * 3000) for i in range(300)]
+    table = spark.createDataFrame(rows, "id int, html string").coalesce(1)
+    found = table.select("id", shred.shred("html")["text"].alias("text")).collect()
+    assert [(r.id, r.text) for r in found] == [(i, None if i % 5 == 0 else str(i)) for i in range(300)]
