@@ -222,7 +222,9 @@ def bm25_top_sections(comments: DataFrame, current: DataFrame, k: int = 3) -> Da
     """Per comment, the k current sections of its docket with the best BM25 score.
 
     Scoring is a postings join: comment terms meet only the sections of the
-    same docket that contain them, on (docket_id, term)."""
+    same docket that contain them, on (docket_id, term). The postings grow with the
+    rule text, of which Spark only knows the much smaller file size, so their joins
+    are shuffled and never collected on the driver to be broadcast."""
     docs = current.select(
         "docket_id", "section", tokens(F.concat_ws(" ", "heading", "body")).alias("t")
     ).withColumn("len", F.size("t"))
@@ -235,7 +237,7 @@ def bm25_top_sections(comments: DataFrame, current: DataFrame, k: int = 3) -> Da
     norm = F.col("f") * (BM25_K1 + 1) / (
         F.col("f") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("len") / F.col("avglen"))
     )
-    weights = postings.join(df_, ["docket_id", "term"]).join(stats, "docket_id").select(
+    weights = postings.join(df_.hint("merge"), ["docket_id", "term"]).join(stats, "docket_id").select(
         "docket_id", "term", "section", (idf * norm).alias("w")
     )
     query = (
@@ -244,7 +246,7 @@ def bm25_top_sections(comments: DataFrame, current: DataFrame, k: int = 3) -> Da
         .agg(F.count(F.lit(1)).alias("q"))
     )
     scores = (
-        query.join(weights, ["docket_id", "term"])
+        query.join(weights.hint("merge"), ["docket_id", "term"])
         .groupBy("id", "docket_id", "section")
         .agg(F.sum(F.col("q") * F.col("w")).alias("score"))
         .where(F.col("score") > 0)
