@@ -6,11 +6,13 @@ import os
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docketframe.llm import bpe
+from docketframe.llm.bpe import HELD_AT_ONCE, _in_parts
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -66,3 +68,12 @@ def test_columns_keep_every_row(spark, path):
 def test_empty_table(spark, path):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert rows.withColumn("ids", bpe.encode_text(spark, F.col("text"), path)).collect() == []
+
+
+def test_a_batch_is_handed_on_in_parts():
+    """A worker holds a bounded part of a batch's results, whose order stays."""
+    texts = pa.array([str(i) * 1000 for i in range(10)] * 300)
+    parts = list(_in_parts(texts, str.upper, pa.string()))
+    assert len(parts) > 1 and max(part.nbytes for part in parts) < HELD_AT_ONCE + 20_000
+    assert [text for part in parts for text in part.to_pylist()] == texts.to_pylist()
+    assert [len(part) for part in _in_parts(texts[:0], str.upper, pa.string())] == [0]
