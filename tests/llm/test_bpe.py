@@ -77,3 +77,20 @@ def test_a_batch_is_handed_on_in_parts():
     assert len(parts) > 1 and max(part.nbytes for part in parts) < HELD_AT_ONCE + 20_000
     assert [text for part in parts for text in part.to_pylist()] == texts.to_pylist()
     assert [len(part) for part in _in_parts(texts[:0], str.upper, pa.string())] == [0]
+
+
+def test_merging_looks_up_only_new_pairs():
+    """Each merge makes two new pairs at most, however long the word is."""
+
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+    merges = [["a", "a"], ["aa", "aa"], ["aaaa", "aaaa"]]
+    transducer = bpe.MergeTransducer({"vocab": {}, "merges": merges, "end_of_word_suffix": None})
+    transducer.rank = Counted(transducer.rank)
+    assert transducer.merge(["a"] * 32) == ["a" * 8] * 4
+    assert transducer.rank.lookups <= 31 + 2 * 28
